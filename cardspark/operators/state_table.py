@@ -1,0 +1,118 @@
+"""A persistent current-state table of cards, keyed by card GUID.
+
+Merging is copy-on-write by hash bucket: a merge reads the table's rows of
+only the buckets its input touches, combines them with the input, and
+writes those buckets into a new version folder.  A log of (version, bucket)
+rows, appended after the write, says which version holds each bucket; a
+version that is in the log is never merged again, and a merge that died
+before its log entry is simply repeated.  Merging the same input twice
+therefore changes nothing, and the work of a merge grows with the buckets it
+touches, not with the table.
+
+Every state row holds all card columns of the chosen (latest) version of a
+card plus ``__deleted_until``, the latest deletion time seen for that GUID.
+A deletion that arrives before its card is kept as a row with only the GUID
+and ``__deleted_until``.  The current cards are the rows with a card whose
+chosen version was changed after the latest deletion.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardspark.operators.current import CARD_KEY, latest_versions
+from cardspark.sinks.partitioned import read_if_exists
+
+DELETED = "__deleted_until"
+BUCKET = "__bucket"
+
+
+class CurrentStateTable:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.buckets = buckets
+
+    # -- log -------------------------------------------------------------
+    def _log(self) -> DataFrame | None:
+        return read_if_exists(self.spark, f"{self.path}/_log")
+
+    def versions(self) -> set[int]:
+        log = self._log()
+        return set() if log is None else {r[0] for r in log.select("version").distinct().collect()}
+
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
+    def _bucket(self, key: str = CARD_KEY):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+
+    def _paths(self, buckets: list[int] | None = None) -> list[str]:
+        log = self._log()
+        if log is None:
+            return []
+        if buckets is not None:
+            log = log.where(F.col("bucket").isin(*buckets))
+        latest = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        return [f"{self.path}/v={r['version']}/{BUCKET}={r['bucket']}" for r in latest]
+
+    # -- reading ---------------------------------------------------------
+    def state(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """All state rows (cards and pending deletions)."""
+        paths = self._paths(buckets)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def current(self) -> DataFrame | None:
+        """All card columns of every current card."""
+        state = self.state()
+        if state is None:
+            return None
+        alive = F.col("versionnumber").isNotNull() & ~F.coalesce(F.col(DELETED) >= F.col("modifiedon"), F.lit(False))
+        return state.where(alive).drop(DELETED)
+
+    # -- merging ---------------------------------------------------------
+    def merge(self, cards: DataFrame, deletions: DataFrame, version: int | None = None) -> int:
+        """Merge card rows and deletion rows (cardidlookup, deletedon) as
+        ``version`` (default: the next one).  Returns the version."""
+        version = self.next_version() if version is None else version
+        if version in self.versions():
+            return version
+        columns = cards.columns
+        marks = deletions.groupBy(F.col("cardidlookup").alias(CARD_KEY)).agg(F.max("deletedon").alias(DELETED))
+        tombstones = marks.select(
+            *[F.col(c) if c in (CARD_KEY, DELETED) else F.lit(None).cast(cards.schema[c].dataType).alias(c) for c in columns + [DELETED]]
+        )
+        incoming = cards.withColumn(DELETED, F.lit(None).cast("timestamp")).unionByName(tombstones)
+        incoming = incoming.withColumn(BUCKET, self._bucket()).persist()
+        try:
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                return version
+            rows = incoming
+            old = self.state(touched)
+            if old is not None:
+                rows = rows.unionByName(old.select(*columns, DELETED).withColumn(BUCKET, self._bucket()))
+            merged = merge_state_rows(rows, columns)
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET)
+                .parquet(f"{self.path}/v={version}")
+            )
+            log = self.spark.createDataFrame([(version, b) for b in touched], "version bigint, bucket int")
+            log.write.mode("append").parquet(f"{self.path}/_log")
+        finally:
+            incoming.unpersist()
+        return version
+
+
+def merge_state_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Combine state rows per card GUID: the latest card version and the
+    latest deletion time."""
+    deleted = rows.groupBy(F.col(CARD_KEY).alias("__key")).agg(F.max(DELETED).alias("__d"), F.first(BUCKET).alias("__b"))
+    latest = latest_versions(rows.where(F.col("versionnumber").isNotNull())).select(*columns)
+    joined = latest.join(deleted, latest[CARD_KEY] == deleted["__key"], "full_outer")
+    out = [F.coalesce(latest[CARD_KEY], deleted["__key"]).alias(CARD_KEY)]
+    out += [latest[c] for c in columns if c != CARD_KEY]
+    return joined.select(*out, F.col("__d").alias(DELETED), F.col("__b").alias(BUCKET)).select(*columns, DELETED, BUCKET)
