@@ -8,7 +8,9 @@ here.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +38,33 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python on executors (the workbook writer and readers)
+    pickle functions and classes of this package by reference.  A cluster
+    normally has the package installed or passed with ``--py-files``; when it
+    is not, the package is zipped once per session into the checkpoint folder
+    and added to the workers' path, as ``--py-files`` would.
+    """
+    context = spark.sparkContext
+    key = context.applicationId
+    if key in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = local_path(job_dir(spark, "package"))
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, f"{os.path.basename(package)}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    context.addPyFile(archive)
+    _SHIPPED.add(key)
