@@ -1,12 +1,13 @@
-"""Projection of the card table onto the extract's columns."""
+"""Projection of the card table onto the extract's columns, and the one-pass
+column rewrite that the other wide steps use."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cardspark.functions.sql import ident
 from cardspark.spec import CARD_COLUMNS, DROPPED_OUTPUTS, ColumnSpec
 
 
@@ -14,7 +15,20 @@ def project_rename(card: DataFrame, columns: Sequence[ColumnSpec] = CARD_COLUMNS
     """Select the questionnaire's source columns in order, under their extract
     names.  Other columns are left out; a missing one is an analysis error.
     Types and values are unchanged."""
-    return card.select([F.col(c.source).alias(c.output) for c in columns])
+    return card.selectExpr(*[f"{ident(c.source)} AS {ident(c.output)}" for c in columns])
+
+
+def replace_columns(df: DataFrame, exprs: Mapping[str, str]) -> DataFrame:
+    """Rewrite the named columns with SQL expressions in one projection; every
+    column keeps its place and the others their value."""
+    if not exprs:
+        return df
+    return df.selectExpr(*[f"{exprs[c]} AS {ident(c)}" if c in exprs else ident(c) for c in df.columns])
+
+
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Select columns by name, in the given order, in one call."""
+    return df.selectExpr(*[ident(n) for n in names])
 
 
 def drop_columns(df: DataFrame, names: Iterable[str] = DROPPED_OUTPUTS) -> DataFrame:

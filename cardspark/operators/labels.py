@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
-from cardspark.functions.labels import decode_expr, flag_label, flag_text, province_code
+from cardspark.functions.labels import decode_sql, flag_label_sql, flag_text_sql, province_code_sql
+from cardspark.operators.columns import replace_columns
 from cardspark.spec import CODE_COLUMNS, FLAG_COLUMNS
 
 ENGLISH = 1033
@@ -28,12 +29,12 @@ def _flag_outputs(df: DataFrame, columns: Iterable[str] | None) -> list[str]:
 def normalize_flags(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn each flag column into lower-case text, in one projection.  Other
     columns keep their value and type."""
-    return df.withColumns({c: flag_text(c) for c in _flag_outputs(df, columns)})
+    return replace_columns(df, {c: flag_text_sql(c) for c in _flag_outputs(df, columns)})
 
 
 def label_flags(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Label each flag column 'Yes'/'No'; other values pass as lower-case text."""
-    return df.withColumns({c: flag_label(c) for c in _flag_outputs(df, columns)})
+    return replace_columns(df, {c: flag_label_sql(c) for c in _flag_outputs(df, columns)})
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ def decode_codes(
     if codebook is None:
         codebook = load_codebook(option_labels, entity, lang)
     if codebook is not None:
-        return df.withColumns({c: decode_expr(c, codebook.for_attribute(a)) for c, a in bindings.items()})
+        return replace_columns(df, {c: decode_sql(c, codebook.for_attribute(a)) for c, a in bindings.items()})
     rows = codebook_rows(option_labels, entity, lang)
     for c, attribute in bindings.items():
         labels = rows.where(F.col("attribute") == attribute).select(
@@ -129,4 +130,4 @@ def decode_codes(
 def recode_province(df: DataFrame, target: str = "provinceid", by: str = "province") -> DataFrame:
     """Overwrite ``target`` with the two-digit code of the province name in
     ``by``; otherwise keep ``target`` as text.  Must follow the province join."""
-    return df.withColumn(target, province_code(by, target))
+    return replace_columns(df, {target: province_code_sql(by, target)})

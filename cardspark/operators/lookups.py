@@ -38,13 +38,11 @@ def join_structure(cards: DataFrame, lookup: DataFrame, key: str = "structidlook
         F.col("structid"),
         F.col("ownerlookup"),
     )
-    joined = cards.join(right, cards[key] == right["__structure_key"], "left")
-    return joined.select(*[cards[c] for c in cards.columns], right["structid"], right["ownerlookup"])
+    return cards.join(right, cards[key] == right["__structure_key"], "left").drop("__structure_key")
 
 
 def join_province(cards: DataFrame, lookup: DataFrame, key: str = "provinceid") -> DataFrame:
     """Left join on the province GUID compared in lower case; adds
     ``province``.  The card keeps its own id in its own case."""
     right = lookup.select(F.col("provinceid").alias("__province_key"), F.col("province"))
-    joined = cards.join(right, F.lower(cards[key]) == right["__province_key"], "left")
-    return joined.select(*[cards[c] for c in cards.columns], right["province"])
+    return cards.join(right, F.lower(cards[key]) == right["__province_key"], "left").drop("__province_key")
