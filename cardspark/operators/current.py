@@ -39,3 +39,18 @@ def apply_deletions(latest: DataFrame, marks: DataFrame, key: str = CARD_KEY) ->
 def current_state(card: DataFrame, card_deletions: DataFrame) -> DataFrame:
     """All card columns of the chosen row of every surviving card GUID."""
     return apply_deletions(latest_versions(card), deletion_marks(card_deletions))
+
+
+# Reference SQL of the current cards (all card columns of the chosen row of
+# every surviving card GUID), over the tables as views of their own names.
+CURRENT_CARDS_SQL = """
+SELECT l.* EXCLUDE (rn)
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY survey_cardid ORDER BY versionnumber DESC, load_date_time DESC) AS rn
+    FROM card
+) l
+LEFT JOIN (SELECT cardidlookup, max(deletedon) AS deleted_until FROM card_deletions GROUP BY cardidlookup) d
+  ON d.cardidlookup = l.survey_cardid AND d.deleted_until >= l.modifiedon
+WHERE l.rn = 1 AND d.cardidlookup IS NULL
+"""

@@ -16,6 +16,7 @@ from cardspark.operators.lookups import join_province as join_province_ops
 from cardspark.operators.lookups import join_structure as join_structure_ops
 from cardspark.operators.lookups import province_lookup as province_lookup_ops
 from cardspark.operators.lookups import structure_lookup as structure_lookup_ops
+from cardspark.functions.sql import ident
 from cardspark.plans.extract import CardData, data_extract
 from cardspark.spec import CODE_COLUMNS, FLAG_COLUMNS, SOURCE_TO_OUTPUT
 
@@ -101,7 +102,7 @@ def _cells(df: DataFrame, outputs: list[str]) -> DataFrame:
     """One row per card row and column: (cardidlookup, cardid, column_name,
     value), column_name being the source name."""
     out_to_src = {c.output: c.source for c in list(FLAG_COLUMNS) + list(CODE_COLUMNS)}
-    wide = df.select("cardidlookup", "cardid", *[F.col(o).alias(out_to_src[o]) for o in outputs])
+    wide = df.selectExpr("cardidlookup", "cardid", *[f"{ident(o)} AS {ident(out_to_src[o])}" for o in outputs])
     return wide.unpivot(
         ["cardidlookup", "cardid"], [out_to_src[o] for o in outputs], "column_name", "value"
     )
@@ -146,4 +147,102 @@ def card_extract_frame(spark: SparkSession, base: str) -> DataFrame:
     return data_extract(CardData(spark, base))
 
 
+# Reference SQL of the single-step jobs, over the tables as views of their
+# own names.  Each states the job's result without the library's code, for
+# the tests to compare against.
+
+SCAN_TABLE_SQL = "SELECT * FROM card"
+
+KEY_COUNTS_SQL = """
+SELECT survey_cardidnum AS cardid, count(*) AS n_rows
+FROM card
+GROUP BY survey_cardidnum
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT survey_cardidnum AS cardid, count(*) AS n_rows
+FROM card
+GROUP BY survey_cardidnum
+HAVING count(*) > 1
+"""
+
+TABLE_DIMENSIONS_SQL = "SELECT count(*) AS n_rows, CAST(191 AS INTEGER) AS n_columns FROM card"
+
+DUPLICATE_AUDIT_SQL = """
+SELECT
+    (SELECT count(*) FROM card) AS n_rows,
+    CAST(191 AS INTEGER) AS n_columns,
+    count(*) AS n_duplicate_keys,
+    count(*) > 0 AS has_duplicates
+FROM (SELECT survey_cardidnum FROM card GROUP BY survey_cardidnum HAVING count(*) > 1)
+"""
+
+STRUCTURE_LOOKUP_SQL = """
+SELECT structure_guid AS structidlookup, structure_number AS structid, owner_guid AS ownerlookup
+FROM structure
+"""
+
+PROVINCE_LOOKUP_SQL = "SELECT lower(province_guid) AS provinceid, name_en AS province FROM province_state"
+
+JOIN_STRUCTURE_SQL = """
+SELECT c.survey_cardid AS cardidlookup, c.survey_cardidnum AS cardid, c.survey_structureid AS structidlookup,
+       s.structure_number AS structid, s.owner_guid AS ownerlookup
+FROM card c LEFT JOIN structure s ON c.survey_structureid = s.structure_guid
+"""
+
+JOIN_PROVINCE_SQL = """
+SELECT c.survey_cardid AS cardidlookup, c.survey_cardidnum AS cardid, c.survey_provinceorstateid AS provinceid,
+       p.name_en AS province
+FROM card c LEFT JOIN province_state p ON lower(c.survey_provinceorstateid) = lower(p.province_guid)
+"""
+
+# The two-digit statistical codes of the provinces and territories, by their
+# English names as stored.
+PROVINCE_CODE_CASE_SQL = """
+CASE {name}
+    WHEN 'Newfoundland and Labrador' THEN '10' WHEN 'Prince Edward Island' THEN '11'
+    WHEN 'Nova Scotia' THEN '12' WHEN 'New Brunswick' THEN '13' WHEN 'Quebec' THEN '24'
+    WHEN 'Ontario' THEN '35' WHEN 'Manitoba' THEN '46' WHEN 'Saskatchewan' THEN '47'
+    WHEN 'Alberta' THEN '48' WHEN 'British Columbia' THEN '59' WHEN 'Yukon' THEN '60'
+    WHEN 'Northwest Territories' THEN '61' WHEN 'Nunavut' THEN '62'
+    ELSE CAST({id} AS VARCHAR)
+END"""
+
+RECODE_PROVINCE_SQL = f"""
+SELECT c.survey_cardid AS cardidlookup, c.survey_cardidnum AS cardid, p.name_en AS province,
+       {PROVINCE_CODE_CASE_SQL.format(name="p.name_en", id="c.survey_provinceorstateid")} AS provinceid
+FROM card c LEFT JOIN province_state p ON lower(c.survey_provinceorstateid) = lower(p.province_guid)
+"""
+
+ENGLISH_LABELS_SQL = """
+(SELECT DISTINCT attribute, code, label FROM option_labels WHERE entity = 'card' AND lang = 1033)"""
+
+DECODE_DWELLING_TYPE_SQL = f"""
+SELECT c.survey_cardid AS cardidlookup,
+       coalesce(l.label, CAST(c.survey_dwellingtype AS VARCHAR)) AS dweltype
+FROM card c LEFT JOIN {ENGLISH_LABELS_SQL} l
+  ON l.attribute = 'survey_dwellingtype' AND l.code = c.survey_dwellingtype
+"""
+
+DECODE_WORKFLOW_STATUS_SQL = f"""
+SELECT c.survey_cardid AS cardidlookup,
+       coalesce(a.label, CAST(c.survey_autostatus AS VARCHAR)) AS auto_status,
+       coalesce(m.label, CAST(c.survey_manualstatus AS VARCHAR)) AS manual_status
+FROM card c
+LEFT JOIN {ENGLISH_LABELS_SQL} a ON a.attribute = 'survey_autostatus' AND a.code = c.survey_autostatus
+LEFT JOIN {ENGLISH_LABELS_SQL} m ON m.attribute = 'survey_manualstatus' AND m.code = c.survey_manualstatus
+"""
+
+CARD_ENTRY_SLICE_SQL = f"""
+SELECT c.survey_cardidnum AS cardid, c.survey_sahsrsyear AS surveyyear,
+       coalesce(l.label, CAST(c.survey_dwellingtype AS VARCHAR)) AS dweltype,
+       CASE lower(CAST(c.survey_isseniors AS VARCHAR)) WHEN 'true' THEN 'Yes' WHEN 'false' THEN 'No'
+            ELSE lower(CAST(c.survey_isseniors AS VARCHAR)) END AS q9_seniors,
+       {PROVINCE_CODE_CASE_SQL.format(name="p.name_en", id="c.survey_provinceorstateid")} AS provinceid
+FROM card c
+LEFT JOIN {ENGLISH_LABELS_SQL} l ON l.attribute = 'survey_dwellingtype' AND l.code = c.survey_dwellingtype
+LEFT JOIN province_state p ON lower(c.survey_provinceorstateid) = lower(p.province_guid)
+"""
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["SOURCE_TO_OUTPUT", "load_codebook"]

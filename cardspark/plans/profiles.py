@@ -13,7 +13,7 @@ from cardspark.functions.text import normalize_text
 from cardspark.functions.time import LATE_AFTER_MICROS, lag_micros, utc_wall_clock, whole_days
 from cardspark.operators.checks import SCHEMA_PROBLEM_COLUMNS, codebook_problems, late_rows, quarantine, schema_problems
 from cardspark.operators.columns import project_rename
-from cardspark.operators.current import current_state
+from cardspark.operators.current import CURRENT_CARDS_SQL, current_state
 from cardspark.operators.labels import ENGLISH, FRENCH, recode_province
 from cardspark.operators.lookups import join_province, province_lookup, structure_lookup
 from cardspark.plans.extract import CardData
@@ -358,3 +358,70 @@ def utc_instant(text: str) -> Column:
         moment = moment.replace(tzinfo=timezone.utc)
     micros = (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
+
+
+# Reference SQL of the profiles, over the tables as views of their own names.
+
+ORPHAN_STRUCTURE_CARDS_SQL = """
+SELECT c.survey_cardid, c.versionnumber, c.survey_structureid
+FROM card c
+WHERE c.survey_structureid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM structure s WHERE s.structure_guid = c.survey_structureid)
+"""
+
+ORPHAN_PROVINCE_IDS_SQL = """
+SELECT c.survey_provinceorstateid AS provinceid_raw, count(*) AS n_rows
+FROM card c
+WHERE c.survey_provinceorstateid IS NOT NULL
+  AND NOT EXISTS (
+      SELECT 1 FROM province_state p WHERE lower(p.province_guid) = lower(c.survey_provinceorstateid))
+GROUP BY c.survey_provinceorstateid
+"""
+
+EXACT_REPEAT_ROWS_SQL = """
+SELECT r.survey_cardid, r.versionnumber, r.load_date_time, n_copies
+FROM (SELECT c AS r, count(*) AS n_copies FROM card c GROUP BY c HAVING count(*) > 1)
+"""
+
+CARD_VERSION_HISTORY_SQL = """
+SELECT survey_cardid, count(DISTINCT versionnumber) AS n_versions,
+       min(modifiedon) AS first_modified, max(modifiedon) AS last_modified,
+       min(load_date_time) AS first_loaded, max(load_date_time) AS last_loaded
+FROM card
+GROUP BY survey_cardid
+HAVING count(DISTINCT versionnumber) >= 2
+"""
+
+LATE_LOAD_REPORT_SQL = """
+SELECT survey_sahsrsyear AS surveyyear,
+       strftime(timezone('UTC', load_date_time), '%Y-%m') AS load_month,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(load_date_time) - epoch_us(modifiedon) > 1209600000000) AS n_late,
+       CAST(floor(max(epoch_us(load_date_time) - epoch_us(modifiedon)) / 86400000000.0) AS INTEGER) AS max_lag_days
+FROM card
+GROUP BY 1, 2
+"""
+
+DUPLICATE_CARD_ROWS_SQL = """
+SELECT cardid, survey_cardid, versionnumber, surveyyear, n_rows_with_key
+FROM (
+    SELECT survey_cardidnum AS cardid, survey_cardid, versionnumber, survey_sahsrsyear AS surveyyear,
+           count(*) OVER (PARTITION BY survey_cardidnum) AS n_rows_with_key
+    FROM card
+)
+WHERE n_rows_with_key >= 2
+"""
+
+STRUCTURE_SURVEY_COVERAGE_SQL = f"""
+WITH cur AS ({CURRENT_CARDS_SQL}),
+years AS (
+    SELECT s.structure_guid,
+           coalesce(list(DISTINCT c.survey_sahsrsyear ORDER BY c.survey_sahsrsyear)
+                    FILTER (WHERE c.survey_sahsrsyear IS NOT NULL), []) AS years
+    FROM structure s LEFT JOIN cur c ON c.survey_structureid = s.structure_guid
+    GROUP BY s.structure_guid
+)
+SELECT structure_guid, CAST(len(years) AS INTEGER) AS n_years,
+       years[1] AS first_year, years[-1] AS last_year, years
+FROM years
+"""

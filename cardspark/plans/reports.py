@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardspark.functions.labels import recoded_province_codes
+from cardspark.operators.current import CURRENT_CARDS_SQL
 from cardspark.plans.extract import CardData, current_extract
+from cardspark.plans.extract_jobs import ENGLISH_LABELS_SQL, PROVINCE_CODE_CASE_SQL
 from cardspark.spec import BEDROOMS, FLAG_COLUMNS
 
 SURVEY_YEARS = (2018, 2020, 2022, 2023, 2024, 2025)
@@ -249,3 +251,29 @@ def units_carry_forward(spark: SparkSession, base: str) -> DataFrame:
 
 def recoded(col: str = "province_code") -> Column:
     return F.col(col).isin(*recoded_province_codes())
+
+
+# Reference SQL of reports, over the tables as views of their own names: the
+# current cards with the dwelling-type label and the recoded province id.
+CURRENT_REPORT_ROWS_SQL = f"""
+SELECT c.survey_sahsrsyear AS surveyyear, c.survey_structureid AS structidlookup,
+       c.survey_totalnumberofunits AS q18_totutct,
+       coalesce(l.label, CAST(c.survey_dwellingtype AS VARCHAR)) AS dweltype,
+       {PROVINCE_CODE_CASE_SQL.format(name="p.name_en", id="c.survey_provinceorstateid")} AS province_code
+FROM ({CURRENT_CARDS_SQL}) c
+LEFT JOIN {ENGLISH_LABELS_SQL} l ON l.attribute = 'survey_dwellingtype' AND l.code = c.survey_dwellingtype
+LEFT JOIN province_state p ON lower(c.survey_provinceorstateid) = lower(p.province_guid)
+"""
+
+CARDS_BY_YEAR_PROVINCE_SQL = f"""
+SELECT surveyyear, province_code, count(*) AS n_cards, count(DISTINCT structidlookup) AS n_structures
+FROM ({CURRENT_REPORT_ROWS_SQL})
+GROUP BY surveyyear, province_code
+"""
+
+UNITS_BY_DWELLING_TYPE_SQL = f"""
+SELECT surveyyear, dweltype, count(*) AS n_cards, CAST(sum(q18_totutct) AS BIGINT) AS total_units,
+       count(*) FILTER (WHERE q18_totutct IS NULL) AS n_units_missing
+FROM ({CURRENT_REPORT_ROWS_SQL})
+GROUP BY surveyyear, dweltype
+"""

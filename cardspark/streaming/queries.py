@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardspark.operators.current import CURRENT_CARDS_SQL
 from cardspark.operators.state_table import CurrentStateTable
 from cardspark.plans.extract import CardData
 from cardspark.session import job_dir
@@ -82,3 +83,10 @@ def card_current_state(spark: SparkSession, base: str) -> DataFrame:
     table = CurrentStateTable(spark, f"{out}/table")
     table.merge(data.card, data.card_deletions)
     return current_summary(table)
+
+
+# Reference SQL of the current-state summary, for the tests.
+CARD_CURRENT_STATE_SQL = f"""
+SELECT survey_cardid, versionnumber, modifiedon, load_date_time
+FROM ({CURRENT_CARDS_SQL})
+"""
