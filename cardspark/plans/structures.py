@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardspark.functions.text import normalize_text
+from cardspark.operators.address_match import DEFAULT_THRESHOLD, address_tokens, cleaned_addresses, similar_addresses
 from cardspark.operators.components import connected_components
 from cardspark.plans.extract import CardData
 
@@ -32,3 +33,55 @@ def structure_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return comps.join(sizes, comps["component"] == sizes["__c"]).select(
         "structure_guid", F.col("component").alias("group_id"), "group_size"
     )
+
+
+def address_fuzzy_match(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For every current card with an address, the structure address that
+    matches it best despite abbreviations, typos and reordered words, and what
+    that says about the card's structure link.
+
+    One row per matched card: survey_cardid, survey_structureid (its link
+    now), proposed_structure_guid (the least structure GUID at the matched
+    address), n_structures (structures at that address), matched_address,
+    similarity, and link_status: 'missing' (no link yet), 'confirmed' (the
+    linked structure is at the matched address) or 'conflict' (linked
+    elsewhere; a candidate repair).  Cards with no match are absent.
+    """
+    data = CardData(spark, base)
+    cards = data.current_card().select("survey_cardid", "survey_structureid", "survey_address")
+    structures = data.structure.select("structure_guid", "street_address")
+    card_addresses = cleaned_addresses(cards, "survey_address")
+    structure_addresses = cleaned_addresses(structures, "street_address")
+    pairs = similar_addresses(card_addresses, structure_addresses, threshold)
+    # best structure address per card address: highest similarity, then least text
+    best = pairs.groupBy("left_clean").agg(
+        F.min_by(F.struct("right_clean", "similarity"), F.struct(-F.col("similarity"), F.col("right_clean"))).alias("__b")
+    ).select("left_clean", F.col("__b.right_clean").alias("right_clean"), F.col("__b.similarity").alias("similarity"))
+    structure_clean = structures.where(F.col("street_address").isNotNull()).select(
+        "structure_guid", F.array_join(address_tokens("street_address"), " ").alias("clean")
+    )
+    at_address = structure_clean.groupBy(F.col("clean").alias("right_clean")).agg(
+        F.min("structure_guid").alias("proposed_structure_guid"), F.count(F.lit(1)).alias("n_structures")
+    )
+    linked = structure_clean.select(F.col("structure_guid").alias("__linked"), F.col("clean").alias("__linked_clean"))
+    rows = (
+        cards.where(F.col("survey_address").isNotNull())
+        .select("survey_cardid", "survey_structureid", F.array_join(address_tokens("survey_address"), " ").alias("left_clean"))
+        .join(best, "left_clean")
+        .join(at_address, "right_clean")
+        .join(linked, F.col("survey_structureid") == F.col("__linked"), "left")
+    )
+    status = (
+        F.when(F.col("survey_structureid").isNull(), F.lit("missing"))
+        .when(F.col("__linked_clean") == F.col("right_clean"), F.lit("confirmed"))
+        .otherwise(F.lit("conflict"))
+    )
+    return rows.select(
+        "survey_cardid",
+        "survey_structureid",
+        "proposed_structure_guid",
+        "n_structures",
+        F.col("right_clean").alias("matched_address"),
+        "similarity",
+        status.alias("link_status"),
+    )
