@@ -18,7 +18,7 @@ chosen version was changed after the latest deletion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardspark.operators.current import CARD_KEY, latest_versions
@@ -74,17 +74,24 @@ class CurrentStateTable:
     # -- merging ---------------------------------------------------------
     def merge(self, cards: DataFrame, deletions: DataFrame, version: int | None = None) -> int:
         """Merge card rows and deletion rows (cardidlookup, deletedon) as
-        ``version`` (default: the next one).  Returns the version."""
+        ``version`` (default: the next one).  Returns the version.
+
+        The input is first reduced to the latest version and the latest
+        deletion per card GUID (both limited map-side, so a card with very
+        many rows costs no more than one after the first shuffle); the
+        reduced rows and the touched buckets' state rows are then shuffled
+        once by bucket, combined per GUID with window functions inside each
+        bucket, and written one bucket folder per bucket."""
         version = self.next_version() if version is None else version
         if version in self.versions():
             return version
         columns = cards.columns
+        latest = latest_versions(cards).withColumn(DELETED, F.lit(None).cast("timestamp"))
         marks = deletions.groupBy(F.col("cardidlookup").alias(CARD_KEY)).agg(F.max("deletedon").alias(DELETED))
         tombstones = marks.select(
             *[F.col(c) if c in (CARD_KEY, DELETED) else F.lit(None).cast(cards.schema[c].dataType).alias(c) for c in columns + [DELETED]]
         )
-        incoming = cards.withColumn(DELETED, F.lit(None).cast("timestamp")).unionByName(tombstones)
-        incoming = incoming.withColumn(BUCKET, self._bucket()).persist()
+        incoming = latest.unionByName(tombstones).withColumn(BUCKET, self._bucket()).persist()
         try:
             touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
             if not touched:
@@ -93,7 +100,7 @@ class CurrentStateTable:
             old = self.state(touched)
             if old is not None:
                 rows = rows.unionByName(old.select(*columns, DELETED).withColumn(BUCKET, self._bucket()))
-            merged = merge_state_rows(rows, columns)
+            merged = merge_state_rows(rows.repartition(len(touched), BUCKET), columns)
             (
                 merged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -108,11 +115,15 @@ class CurrentStateTable:
 
 
 def merge_state_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Combine state rows per card GUID: the latest card version and the
-    latest deletion time."""
-    deleted = rows.groupBy(F.col(CARD_KEY).alias("__key")).agg(F.max(DELETED).alias("__d"), F.first(BUCKET).alias("__b"))
-    latest = latest_versions(rows.where(F.col("versionnumber").isNotNull())).select(*columns)
-    joined = latest.join(deleted, latest[CARD_KEY] == deleted["__key"], "full_outer")
-    out = [F.coalesce(latest[CARD_KEY], deleted["__key"]).alias(CARD_KEY)]
-    out += [latest[c] for c in columns if c != CARD_KEY]
-    return joined.select(*out, F.col("__d").alias(DELETED), F.col("__b").alias(BUCKET)).select(*columns, DELETED, BUCKET)
+    """Combine state rows per card GUID: the latest card version (rows
+    without a card, pure deletions, rank last) with the latest deletion time
+    seen.  Rows partitioned by bucket need no further shuffle."""
+    group = Window.partitionBy(BUCKET, CARD_KEY)
+    order = group.orderBy(F.col("versionnumber").desc_nulls_last(), F.col("load_date_time").desc_nulls_last())
+    ranked = rows.select(
+        *columns,
+        F.max(DELETED).over(group).alias(DELETED),
+        BUCKET,
+        F.row_number().over(order).alias("__rank"),
+    )
+    return ranked.where(F.col("__rank") == 1).drop("__rank")
