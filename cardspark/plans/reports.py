@@ -277,3 +277,45 @@ SELECT surveyyear, dweltype, count(*) AS n_cards, CAST(sum(q18_totutct) AS BIGIN
 FROM ({CURRENT_REPORT_ROWS_SQL})
 GROUP BY surveyyear, dweltype
 """
+
+# The current report rows turned into one row per bedroom type, with that
+# type's unit count, vacant count and average rent.
+CURRENT_BEDROOM_ROWS_SQL = f"""
+WITH cur AS (
+  SELECT c.*,
+         {PROVINCE_CODE_CASE_SQL.format(name="p.name_en", id="c.survey_provinceorstateid")} AS province_code
+  FROM ({CURRENT_CARDS_SQL}) c
+  LEFT JOIN province_state p ON lower(c.survey_provinceorstateid) = lower(p.province_guid)
+)
+SELECT survey_sahsrsyear AS surveyyear, province_code, 'bachelor' AS bedroom,
+       CAST(survey_sahrsbed0unit AS BIGINT) AS units, CAST(survey_numberofvacantunitsstudio AS BIGINT) AS vacant,
+       survey_bacheloraveragerentamount AS rent FROM cur
+UNION ALL
+SELECT survey_sahsrsyear, province_code, '1', CAST(survey_sahrsbed1unit AS BIGINT),
+       CAST(survey_numberofvacantunits1bed AS BIGINT), survey_1bedroomaveragerentamount FROM cur
+UNION ALL
+SELECT survey_sahsrsyear, province_code, '2', CAST(survey_sahrsbed2unit AS BIGINT),
+       CAST(survey_numberofvacantunits2bed AS BIGINT), survey_2bedroomsaveragerentamount FROM cur
+UNION ALL
+SELECT survey_sahsrsyear, province_code, '3', CAST(survey_sahrsbed3unit AS BIGINT),
+       CAST(survey_numberofvacantunits3bed AS BIGINT), survey_3bedroomsaveragerentamount FROM cur
+UNION ALL
+SELECT survey_sahsrsyear, province_code, '4', CAST(survey_sahrsbed4unit AS BIGINT),
+       CAST(survey_numberofvacantunits4bed AS BIGINT), survey_4bedroomsaveragerentamount FROM cur
+"""
+
+VACANCY_RATE_BY_PROVINCE_BEDROOM_SQL = f"""
+SELECT surveyyear, province_code, bedroom, CAST(sum(units) AS BIGINT) AS units, CAST(sum(vacant) AS BIGINT) AS vacant,
+       CASE WHEN sum(units) = 0 THEN NULL ELSE CAST(sum(vacant) AS DOUBLE) / sum(units) END AS vacancy_rate
+FROM ({CURRENT_BEDROOM_ROWS_SQL})
+WHERE units IS NOT NULL AND vacant IS NOT NULL
+GROUP BY surveyyear, province_code, bedroom
+"""
+
+AVERAGE_RENT_BY_PROVINCE_BEDROOM_SQL = f"""
+SELECT surveyyear, province_code, bedroom, count(*) AS n_cards, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(rent * units) AS DOUBLE) / sum(units) AS avg_rent
+FROM ({CURRENT_BEDROOM_ROWS_SQL})
+WHERE rent > 0 AND units > 0
+GROUP BY surveyyear, province_code, bedroom
+"""

@@ -35,6 +35,14 @@ CASES = {
     "stream_current_state": (streams.stream_current_state, streams.CARD_CURRENT_STATE_SQL),
     "cards_by_year_province": (reports.cards_by_year_province, reports.CARDS_BY_YEAR_PROVINCE_SQL),
     "units_by_dwelling_type": (reports.units_by_dwelling_type, reports.UNITS_BY_DWELLING_TYPE_SQL),
+    "vacancy_rate_by_province_bedroom": (
+        reports.vacancy_rate_by_province_bedroom,
+        reports.VACANCY_RATE_BY_PROVINCE_BEDROOM_SQL,
+    ),
+    "average_rent_by_province_bedroom": (
+        reports.average_rent_by_province_bedroom,
+        reports.AVERAGE_RENT_BY_PROVINCE_BEDROOM_SQL,
+    ),
 }
 
 
