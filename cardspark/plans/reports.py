@@ -257,11 +257,16 @@ def recoded(col: str = "province_code") -> Column:
 # current cards with the dwelling-type label and the recoded province id.
 CURRENT_REPORT_ROWS_SQL = f"""
 SELECT c.survey_sahsrsyear AS surveyyear, c.survey_structureid AS structidlookup,
-       c.survey_totalnumberofunits AS q18_totutct,
+       c.survey_totalnumberofunits AS q18_totutct, c.survey_totalnewhouseholdoccupied AS q22_totoccupiednewhh,
+       c.survey_sahenumerator AS enumerator,
        coalesce(l.label, CAST(c.survey_dwellingtype AS VARCHAR)) AS dweltype,
+       coalesce(a.label, CAST(c.survey_autostatus AS VARCHAR)) AS auto_status,
+       coalesce(m.label, CAST(c.survey_manualstatus AS VARCHAR)) AS manual_status,
        {PROVINCE_CODE_CASE_SQL.format(name="p.name_en", id="c.survey_provinceorstateid")} AS province_code
 FROM ({CURRENT_CARDS_SQL}) c
 LEFT JOIN {ENGLISH_LABELS_SQL} l ON l.attribute = 'survey_dwellingtype' AND l.code = c.survey_dwellingtype
+LEFT JOIN {ENGLISH_LABELS_SQL} a ON a.attribute = 'survey_autostatus' AND a.code = c.survey_autostatus
+LEFT JOIN {ENGLISH_LABELS_SQL} m ON m.attribute = 'survey_manualstatus' AND m.code = c.survey_manualstatus
 LEFT JOIN province_state p ON lower(c.survey_provinceorstateid) = lower(p.province_guid)
 """
 
@@ -319,3 +324,48 @@ FROM ({CURRENT_BEDROOM_ROWS_SQL})
 WHERE rent > 0 AND units > 0
 GROUP BY surveyyear, province_code, bedroom
 """
+
+RESPONSE_STATUS_SUMMARY_SQL = f"""
+SELECT surveyyear, auto_status, manual_status, count(*) AS n_cards
+FROM ({CURRENT_REPORT_ROWS_SQL})
+GROUP BY surveyyear, auto_status, manual_status
+"""
+
+ENUMERATOR_WORKLOAD_SQL = f"""
+SELECT surveyyear, enumerator, count(*) AS n_cards,
+       count(*) FILTER (WHERE auto_status = 'Complete data') AS n_complete,
+       CAST(count(*) FILTER (WHERE auto_status = 'Complete data') AS DOUBLE) / count(*) AS complete_share
+FROM ({CURRENT_REPORT_ROWS_SQL})
+GROUP BY surveyyear, enumerator
+"""
+
+NEW_HOUSEHOLD_RATE_SQL = f"""
+SELECT surveyyear, province_code, CAST(sum(q22_totoccupiednewhh) AS BIGINT) AS new_households,
+       CAST(sum(q18_totutct) AS BIGINT) AS units,
+       CASE WHEN sum(q18_totutct) = 0 THEN NULL
+            ELSE CAST(sum(q22_totoccupiednewhh) AS DOUBLE) / sum(q18_totutct) END AS rate
+FROM ({CURRENT_REPORT_ROWS_SQL})
+WHERE q22_totoccupiednewhh IS NOT NULL AND q18_totutct IS NOT NULL
+GROUP BY surveyyear, province_code
+"""
+
+PROVINCE_YEAR_PIVOT_SQL = f"""
+SELECT province_code,
+       {", ".join(f"count(*) FILTER (WHERE surveyyear = {y}) AS n_{y}" for y in SURVEY_YEARS)},
+       count(*) FILTER (WHERE surveyyear IS NULL) AS n_no_year
+FROM ({CURRENT_REPORT_ROWS_SQL})
+GROUP BY province_code
+"""
+
+UNITS_CHANGE_BY_PROVINCE_SQL = f"""
+WITH agg AS (
+  SELECT province_code, surveyyear, CAST(coalesce(sum(q18_totutct), 0) AS BIGINT) AS units
+  FROM ({CURRENT_REPORT_ROWS_SQL})
+  WHERE surveyyear IS NOT NULL
+  GROUP BY province_code, surveyyear
+)
+SELECT province_code, surveyyear, units,
+       lag(units) OVER (PARTITION BY province_code ORDER BY surveyyear) AS prev_units,
+       units - lag(units) OVER (PARTITION BY province_code ORDER BY surveyyear) AS change
+FROM agg
+"""

@@ -43,6 +43,11 @@ CASES = {
         reports.average_rent_by_province_bedroom,
         reports.AVERAGE_RENT_BY_PROVINCE_BEDROOM_SQL,
     ),
+    "response_status_summary": (reports.response_status_summary, reports.RESPONSE_STATUS_SUMMARY_SQL),
+    "enumerator_workload": (reports.enumerator_workload, reports.ENUMERATOR_WORKLOAD_SQL),
+    "new_household_rate": (reports.new_household_rate, reports.NEW_HOUSEHOLD_RATE_SQL),
+    "province_year_pivot": (reports.province_year_pivot, reports.PROVINCE_YEAR_PIVOT_SQL),
+    "units_change_by_province": (reports.units_change_by_province, reports.UNITS_CHANGE_BY_PROVINCE_SQL),
 }
 
 
