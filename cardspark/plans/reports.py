@@ -249,6 +249,67 @@ def units_carry_forward(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def vacancy_rate_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Vacancy rate by province code and bedroom type per survey year, with
+    the rate at that province and bedroom type's previous survey year and the
+    change since.  The window runs over the aggregated rates, at most one row
+    per year of each group."""
+    rates = vacancy_rate_by_province_bedroom(spark, base).where(F.col("surveyyear").isNotNull())
+    w = Window.partitionBy("province_code", "bedroom").orderBy("surveyyear")
+    out = rates.select(
+        "province_code",
+        "bedroom",
+        "surveyyear",
+        "units",
+        "vacant",
+        "vacancy_rate",
+        F.lag("surveyyear").over(w).alias("prev_year"),
+        F.lag("vacancy_rate").over(w).alias("prev_rate"),
+    )
+    return out.withColumn("change", F.col("vacancy_rate") - F.col("prev_rate"))
+
+
+def rent_change_by_structure(spark: SparkSession, base: str, jump_share: float = 0.5) -> DataFrame:
+    """Average rent of each structure per bedroom type and survey year, next
+    to the rent at its latest earlier survey that reported one, with the
+    change and relative change; ``jump`` marks changes of more than
+    ``jump_share`` either way, to review before publishing.
+
+    The kept card per structure and year is found with a map-side combined
+    aggregation, so a structure with very many cards is merged across tasks;
+    the window then sees at most one row per survey year of a structure."""
+    rents = [r for _, _, _, r in BEDROOMS]
+    kept = kept_structure_years(_current(spark, base), rents)
+    w = Window.partitionBy("structidlookup").orderBy("surveyyear").rowsBetween(Window.unboundedPreceding, -1)
+    prevs = []
+    for i, r in enumerate(rents):
+        reported = F.when(F.col(r) > 0, F.struct(F.col("surveyyear").alias("y"), F.col(r).alias("r")))
+        prevs.append(F.last(reported, ignorenulls=True).over(w).alias(f"p{i}"))
+    paired = kept.select("structidlookup", "surveyyear", *rents, *prevs)
+    cells = [
+        F.struct(
+            F.lit(b).alias("bedroom"),
+            F.col(r).alias("rent"),
+            F.col(f"p{i}.y").alias("prev_year"),
+            F.col(f"p{i}.r").alias("prev_rent"),
+        )
+        for i, (b, _, _, r) in enumerate(BEDROOMS)
+    ]
+    rows = paired.select("structidlookup", "surveyyear", F.inline(F.array(*cells))).where(F.col("rent") > 0)
+    share = F.col("rent").cast("double") / F.col("prev_rent").cast("double") - 1.0
+    return rows.select(
+        "structidlookup",
+        "bedroom",
+        "surveyyear",
+        "rent",
+        "prev_year",
+        "prev_rent",
+        (F.col("rent") - F.col("prev_rent")).alias("change"),
+        share.alias("change_share"),
+        (F.abs(share) > jump_share).alias("jump"),
+    )
+
+
 def recoded(col: str = "province_code") -> Column:
     return F.col(col).isin(*recoded_province_codes())
 
@@ -369,3 +430,43 @@ SELECT province_code, surveyyear, units,
        units - lag(units) OVER (PARTITION BY province_code ORDER BY surveyyear) AS change
 FROM agg
 """
+
+VACANCY_RATE_TREND_SQL = f"""
+WITH rates AS ({VACANCY_RATE_BY_PROVINCE_BEDROOM_SQL})
+SELECT province_code, bedroom, surveyyear, units, vacant, vacancy_rate,
+       lag(surveyyear) OVER g AS prev_year, lag(vacancy_rate) OVER g AS prev_rate,
+       vacancy_rate - lag(vacancy_rate) OVER g AS change
+FROM rates
+WHERE surveyyear IS NOT NULL
+WINDOW g AS (PARTITION BY province_code, bedroom ORDER BY surveyyear)
+"""
+
+# The card kept per structure and survey year (greatest modifiedon, ties by
+# the greatest card GUID), one row per bedroom type with a reported rent, and
+# the latest earlier row of the same structure and bedroom type.
+RENT_CHANGE_BY_STRUCTURE_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (
+      PARTITION BY survey_structureid, survey_sahsrsyear
+      ORDER BY modifiedon DESC NULLS LAST, survey_cardid DESC NULLS LAST) AS k
+    FROM ({CURRENT_CARDS_SQL}) c
+    WHERE survey_structureid IS NOT NULL AND survey_sahsrsyear IS NOT NULL
+  ) WHERE k = 1
+), rows AS (
+  SELECT survey_structureid AS structidlookup, 'bachelor' AS bedroom, survey_sahsrsyear AS surveyyear,
+         survey_bacheloraveragerentamount AS rent FROM kept
+  UNION ALL SELECT survey_structureid, '1', survey_sahsrsyear, survey_1bedroomaveragerentamount FROM kept
+  UNION ALL SELECT survey_structureid, '2', survey_sahsrsyear, survey_2bedroomsaveragerentamount FROM kept
+  UNION ALL SELECT survey_structureid, '3', survey_sahsrsyear, survey_3bedroomsaveragerentamount FROM kept
+  UNION ALL SELECT survey_structureid, '4', survey_sahsrsyear, survey_4bedroomsaveragerentamount FROM kept
+), paired AS (
+  SELECT *, lag(surveyyear) OVER g AS prev_year, lag(rent) OVER g AS prev_rent
+  FROM rows WHERE rent > 0
+  WINDOW g AS (PARTITION BY structidlookup, bedroom ORDER BY surveyyear)
+)
+SELECT structidlookup, bedroom, surveyyear, rent, prev_year, prev_rent, rent - prev_rent AS change,
+       CAST(rent AS DOUBLE) / CAST(prev_rent AS DOUBLE) - 1.0 AS change_share,
+       abs(CAST(rent AS DOUBLE) / CAST(prev_rent AS DOUBLE) - 1.0) > 0.5 AS jump
+FROM paired
+"""

@@ -48,6 +48,8 @@ CASES = {
     "new_household_rate": (reports.new_household_rate, reports.NEW_HOUSEHOLD_RATE_SQL),
     "province_year_pivot": (reports.province_year_pivot, reports.PROVINCE_YEAR_PIVOT_SQL),
     "units_change_by_province": (reports.units_change_by_province, reports.UNITS_CHANGE_BY_PROVINCE_SQL),
+    "vacancy_rate_trend": (reports.vacancy_rate_trend, reports.VACANCY_RATE_TREND_SQL),
+    "rent_change_by_structure": (reports.rent_change_by_structure, reports.RENT_CHANGE_BY_STRUCTURE_SQL),
 }
 
 
