@@ -444,16 +444,18 @@ WINDOW g AS (PARTITION BY province_code, bedroom ORDER BY surveyyear)
 # The card kept per structure and survey year (greatest modifiedon, ties by
 # the greatest card GUID), one row per bedroom type with a reported rent, and
 # the latest earlier row of the same structure and bedroom type.
+KEPT_STRUCTURE_YEARS_SQL = f"""
+SELECT * EXCLUDE (k) FROM (
+  SELECT c.*, row_number() OVER (
+    PARTITION BY survey_structureid, survey_sahsrsyear
+    ORDER BY modifiedon DESC NULLS LAST, survey_cardid DESC NULLS LAST) AS k
+  FROM ({CURRENT_CARDS_SQL}) c
+  WHERE survey_structureid IS NOT NULL AND survey_sahsrsyear IS NOT NULL
+) WHERE k = 1
+"""
+
 RENT_CHANGE_BY_STRUCTURE_SQL = f"""
-WITH kept AS (
-  SELECT * FROM (
-    SELECT c.*, row_number() OVER (
-      PARTITION BY survey_structureid, survey_sahsrsyear
-      ORDER BY modifiedon DESC NULLS LAST, survey_cardid DESC NULLS LAST) AS k
-    FROM ({CURRENT_CARDS_SQL}) c
-    WHERE survey_structureid IS NOT NULL AND survey_sahsrsyear IS NOT NULL
-  ) WHERE k = 1
-), rows AS (
+WITH kept AS ({KEPT_STRUCTURE_YEARS_SQL}), rows AS (
   SELECT survey_structureid AS structidlookup, 'bachelor' AS bedroom, survey_sahsrsyear AS surveyyear,
          survey_bacheloraveragerentamount AS rent FROM kept
   UNION ALL SELECT survey_structureid, '1', survey_sahsrsyear, survey_1bedroomaveragerentamount FROM kept
@@ -470,3 +472,32 @@ SELECT structidlookup, bedroom, surveyyear, rent, prev_year, prev_rent, rent - p
        abs(CAST(rent AS DOUBLE) / CAST(prev_rent AS DOUBLE) - 1.0) > 0.5 AS jump
 FROM paired
 """
+
+STRUCTURE_CONDITION_CHANGE_SQL = f"""
+WITH kept AS (
+  SELECT k.survey_structureid AS structidlookup, k.survey_sahsrsyear AS surveyyear,
+         coalesce(l.label, CAST(k.survey_basedonbca AS VARCHAR)) AS condition
+  FROM ({KEPT_STRUCTURE_YEARS_SQL}) k
+  LEFT JOIN {ENGLISH_LABELS_SQL} l ON l.attribute = 'survey_basedonbca' AND l.code = k.survey_basedonbca
+)
+SELECT structidlookup, surveyyear, condition,
+       lag(surveyyear) OVER g AS prev_year, lag(condition) OVER g AS prev_condition
+FROM kept
+WINDOW g AS (PARTITION BY structidlookup ORDER BY surveyyear)
+"""
+
+UNITS_CARRY_FORWARD_SQL = f"""
+WITH kept AS (
+  SELECT survey_structureid AS structidlookup, survey_sahsrsyear AS surveyyear, survey_totalnumberofunits AS u
+  FROM ({KEPT_STRUCTURE_YEARS_SQL})
+), filled AS (
+  SELECT structidlookup, surveyyear,
+         last_value(u IGNORE NULLS) OVER g AS units,
+         last_value(CASE WHEN u IS NOT NULL THEN surveyyear END IGNORE NULLS) OVER g AS source_year
+  FROM kept
+  WINDOW g AS (PARTITION BY structidlookup ORDER BY surveyyear ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT structidlookup, surveyyear, CAST(units AS INTEGER) AS units, CAST(source_year AS INTEGER) AS source_year,
+       coalesce(source_year <> surveyyear, false) AS filled
+FROM filled
+"""

@@ -50,6 +50,8 @@ CASES = {
     "units_change_by_province": (reports.units_change_by_province, reports.UNITS_CHANGE_BY_PROVINCE_SQL),
     "vacancy_rate_trend": (reports.vacancy_rate_trend, reports.VACANCY_RATE_TREND_SQL),
     "rent_change_by_structure": (reports.rent_change_by_structure, reports.RENT_CHANGE_BY_STRUCTURE_SQL),
+    "structure_condition_change": (reports.structure_condition_change, reports.STRUCTURE_CONDITION_CHANGE_SQL),
+    "units_carry_forward": (reports.units_carry_forward, reports.UNITS_CARRY_FORWARD_SQL),
 }
 
 
