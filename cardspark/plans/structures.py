@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardspark.functions.text import normalize_text
 from cardspark.operators.address_match import DEFAULT_THRESHOLD, address_tokens, cleaned_addresses, similar_addresses
 from cardspark.operators.components import connected_components
-from cardspark.plans.extract import CardData
+from cardspark.operators.lookups import structure_lookup
+from cardspark.plans.extract import CardData, current_extract
 
 
 def _non_empty(col):
@@ -85,3 +86,44 @@ def address_fuzzy_match(spark: SparkSession, base: str, threshold: float = DEFAU
         "similarity",
         status.alias("link_status"),
     )
+
+
+def structure_link_repairs(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The structure links that address matching proposes to change, applied
+    to the current extract for review before they are written back.
+
+    A repair is proposed for a current card whose address matches exactly one
+    structure's address (n_structures = 1) and whose link is missing or points
+    to a structure elsewhere.  One row per such card: survey_cardid, cardid,
+    surveyyear, link_status, similarity, the link and structure number before
+    (structidlookup_before, structid_before) and after (structidlookup_after,
+    structid_after).  Both joins are by a unique key per side (card GUID,
+    structure GUID), so no card multiplies."""
+    data = CardData(spark, base)
+    matches = address_fuzzy_match(spark, base, threshold).where(
+        F.col("link_status").isin("missing", "conflict") & (F.col("n_structures") == 1)
+    )
+    rows = current_extract(data).select(
+        F.col("survey_cardid").alias("__card"),
+        "cardid",
+        "surveyyear",
+        F.col("structidlookup").alias("structidlookup_before"),
+        F.col("structid").alias("structid_before"),
+    )
+    numbers = structure_lookup(data.structure).select(
+        F.col("structidlookup").alias("__proposed"), F.col("structid").alias("structid_after")
+    )
+    repaired = matches.join(rows, matches["survey_cardid"].eqNullSafe(rows["__card"])).join(
+        numbers, F.col("proposed_structure_guid") == F.col("__proposed"), "left"
+    )
+    return repaired.select(
+        "survey_cardid",
+        "cardid",
+        "surveyyear",
+        "link_status",
+        "similarity",
+        "structidlookup_before",
+        "structid_before",
+        F.col("proposed_structure_guid").alias("structidlookup_after"),
+        "structid_after",
+    )

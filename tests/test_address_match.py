@@ -85,3 +85,45 @@ def test_prefix_filtering_finds_every_pair_above_the_threshold(spark):
         got = {(r[0], r[1]) for r in similar_addresses(left, right, threshold).collect()}
         want = brute_force([tuple(r) for r in left.collect()], [tuple(r) for r in right.collect()], threshold)
         assert got == want
+
+
+def test_link_repairs_apply_unambiguous_proposals_to_the_extract(spark, data_root):
+    from cardspark.plans.extract import CardData, current_extract
+    from cardspark.plans.structures import address_fuzzy_match, structure_link_repairs
+
+    folder = f"{data_root}/sf0.01"
+    data = CardData(spark, folder)
+    matches = [
+        r
+        for r in address_fuzzy_match(spark, folder).collect()
+        if r["link_status"] in ("missing", "conflict") and r["n_structures"] == 1
+    ]
+    extract = {r["survey_cardid"]: r for r in current_extract(data).collect()}
+    numbers = {r["structure_guid"]: r["structure_number"] for r in data.structure.collect()}
+    want = sorted(
+        (
+            m["survey_cardid"],
+            extract[m["survey_cardid"]]["cardid"],
+            extract[m["survey_cardid"]]["surveyyear"],
+            m["link_status"],
+            extract[m["survey_cardid"]]["structidlookup"],
+            extract[m["survey_cardid"]]["structid"],
+            m["proposed_structure_guid"],
+            numbers.get(m["proposed_structure_guid"]),
+        )
+        for m in matches
+    )
+    got = sorted(
+        (
+            r["survey_cardid"],
+            r["cardid"],
+            r["surveyyear"],
+            r["link_status"],
+            r["structidlookup_before"],
+            r["structid_before"],
+            r["structidlookup_after"],
+            r["structid_after"],
+        )
+        for r in structure_link_repairs(spark, folder).collect()
+    )
+    assert got == want and len(got) > 0
