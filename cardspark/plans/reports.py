@@ -310,6 +310,44 @@ def rent_change_by_structure(spark: SparkSession, base: str, jump_share: float =
     )
 
 
+def same_structure_rent_change(spark: SparkSession, base: str) -> DataFrame:
+    """Fixed-sample rent change: for each survey year and the survey year
+    before it in the data, the average rent by province code and bedroom type
+    over the structures that reported that bedroom type's rent in both years,
+    then and now, so structures joining or leaving the survey do not move it.
+
+    Uses the kept card per structure and year; the province code is that of
+    the later year.  The year pairs come from the few distinct survey years;
+    the two years of a structure are paired by a join on structure and year,
+    one row per side, so no structure multiplies."""
+    rents = [r for _, _, _, r in BEDROOMS]
+    kept = kept_structure_years(_current(spark, base), ["province_code", *rents])
+    years = kept.select("surveyyear").distinct()
+    pairs = years.select("surveyyear", F.lag("surveyyear").over(Window.orderBy("surveyyear")).alias("prev_year"))
+    now = kept.join(pairs.where(F.col("prev_year").isNotNull()), "surveyyear")
+    before = kept.select(
+        F.col("structidlookup").alias("__s"),
+        F.col("surveyyear").alias("__y"),
+        *[F.col(r).alias(f"prev_{r}") for r in rents],
+    )
+    paired = now.join(before, (F.col("structidlookup") == F.col("__s")) & (F.col("prev_year") == F.col("__y")))
+    cells = F.array(
+        *[
+            F.struct(F.lit(b).alias("bedroom"), F.col(f"prev_{r}").alias("rent_prev"), F.col(r).alias("rent"))
+            for b, _, _, r in BEDROOMS
+        ]
+    )
+    rows = paired.select("surveyyear", "prev_year", "province_code", F.inline(cells)).where(
+        (F.col("rent") > 0) & (F.col("rent_prev") > 0)
+    )
+    agg = rows.groupBy("surveyyear", "prev_year", "province_code", "bedroom").agg(
+        _count().alias("n_structures"),
+        F.avg(F.col("rent_prev").cast("double")).alias("avg_rent_prev"),
+        F.avg(F.col("rent").cast("double")).alias("avg_rent"),
+    )
+    return agg.withColumn("change_share", F.col("avg_rent") / F.col("avg_rent_prev") - 1.0)
+
+
 def recoded(col: str = "province_code") -> Column:
     return F.col(col).isin(*recoded_province_codes())
 
@@ -501,3 +539,36 @@ SELECT structidlookup, surveyyear, CAST(units AS INTEGER) AS units, CAST(source_
        coalesce(source_year <> surveyyear, false) AS filled
 FROM filled
 """
+
+SAME_STRUCTURE_RENT_CHANGE_SQL = f"""
+WITH kept AS (
+  SELECT k.survey_structureid AS structidlookup, k.survey_sahsrsyear AS surveyyear,
+         {PROVINCE_CODE_CASE_SQL.format(name="p.name_en", id="k.survey_provinceorstateid")} AS province_code,
+         k.survey_bacheloraveragerentamount AS r0, k.survey_1bedroomaveragerentamount AS r1,
+         k.survey_2bedroomsaveragerentamount AS r2, k.survey_3bedroomsaveragerentamount AS r3,
+         k.survey_4bedroomsaveragerentamount AS r4
+  FROM ({KEPT_STRUCTURE_YEARS_SQL}) k
+  LEFT JOIN province_state p ON lower(k.survey_provinceorstateid) = lower(p.province_guid)
+), pairs AS (
+  SELECT surveyyear, lag(surveyyear) OVER (ORDER BY surveyyear) AS prev_year
+  FROM (SELECT DISTINCT surveyyear FROM kept)
+), paired AS (
+  SELECT n.surveyyear, y.prev_year, n.province_code,
+         n.r0, n.r1, n.r2, n.r3, n.r4, b.r0 AS b0, b.r1 AS b1, b.r2 AS b2, b.r3 AS b3, b.r4 AS b4
+  FROM kept n
+  JOIN pairs y ON y.surveyyear = n.surveyyear AND y.prev_year IS NOT NULL
+  JOIN kept b ON b.structidlookup = n.structidlookup AND b.surveyyear = y.prev_year
+), rows AS (
+  SELECT surveyyear, prev_year, province_code, 'bachelor' AS bedroom, b0 AS rent_prev, r0 AS rent FROM paired
+  UNION ALL SELECT surveyyear, prev_year, province_code, '1', b1, r1 FROM paired
+  UNION ALL SELECT surveyyear, prev_year, province_code, '2', b2, r2 FROM paired
+  UNION ALL SELECT surveyyear, prev_year, province_code, '3', b3, r3 FROM paired
+  UNION ALL SELECT surveyyear, prev_year, province_code, '4', b4, r4 FROM paired
+)
+SELECT surveyyear, prev_year, province_code, bedroom, count(*) AS n_structures,
+       avg(CAST(rent_prev AS DOUBLE)) AS avg_rent_prev, avg(CAST(rent AS DOUBLE)) AS avg_rent,
+       avg(CAST(rent AS DOUBLE)) / avg(CAST(rent_prev AS DOUBLE)) - 1.0 AS change_share
+FROM rows
+WHERE rent > 0 AND rent_prev > 0
+GROUP BY surveyyear, prev_year, province_code, bedroom
+"""

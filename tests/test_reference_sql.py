@@ -52,6 +52,7 @@ CASES = {
     "rent_change_by_structure": (reports.rent_change_by_structure, reports.RENT_CHANGE_BY_STRUCTURE_SQL),
     "structure_condition_change": (reports.structure_condition_change, reports.STRUCTURE_CONDITION_CHANGE_SQL),
     "units_carry_forward": (reports.units_carry_forward, reports.UNITS_CARRY_FORWARD_SQL),
+    "same_structure_rent_change": (reports.same_structure_rent_change, reports.SAME_STRUCTURE_RENT_CHANGE_SQL),
 }
 
 
