@@ -14,7 +14,7 @@ from cardspark.functions.time import LATE_AFTER_MICROS, lag_micros, utc_wall_clo
 from cardspark.operators.checks import SCHEMA_PROBLEM_COLUMNS, codebook_problems, late_rows, quarantine, schema_problems
 from cardspark.operators.columns import project_rename
 from cardspark.operators.current import CURRENT_CARDS_SQL, current_state
-from cardspark.operators.labels import ENGLISH, FRENCH, recode_province
+from cardspark.operators.labels import ENGLISH, FRENCH, decode_codes, recode_province
 from cardspark.operators.lookups import join_province, province_lookup, structure_lookup
 from cardspark.plans.extract import CardData
 from cardspark.spec import CARD_COLUMNS, CODE_COLUMNS, FLAG_COLUMNS
@@ -158,6 +158,58 @@ def card_version_history(spark: SparkSession, base: str) -> DataFrame:
     return agg.where(F.col("n_versions") > 1)
 
 
+# Automatic workflow status codes in the order a card moves through them:
+# Not started, In progress, Partial data, Complete data.
+AUTO_STATUS_ORDER = (100000000, 100000001, 100000002, 100000003)
+
+
+def status_regressions(spark: SparkSession, base: str) -> DataFrame:
+    """Current cards whose automatic workflow status moved back (for example
+    from complete data to in progress) from one version to the next, for
+    enumerators to follow up.
+
+    Each version of a card is its latest loaded row; versions whose status is
+    missing or outside the ordered codes are skipped, so a move back is seen
+    across them.  The card rows are joined to the current card GUIDs by a
+    shuffle on the GUID, and both windows are partitioned by the GUID alone,
+    so they reuse that partitioning and the history costs one exchange of
+    the narrow rows.
+    """
+    data = CardData(spark, base)
+    keys = current_state(data.card, data.card_deletions).select("survey_cardid")
+    rows = data.card.where(F.col("versionnumber").isNotNull()).select(
+        "survey_cardid",
+        "versionnumber",
+        "load_date_time",
+        "modifiedon",
+        F.col("survey_sahsrsyear").alias("surveyyear"),
+        F.col("survey_sahenumerator").alias("enumerator"),
+        F.col("survey_autostatus").alias("status"),
+    )
+    rows = rows.join(keys, "survey_cardid", "left_semi")
+    by_load = Window.partitionBy("survey_cardid").orderBy(
+        "versionnumber", F.col("load_date_time").desc_nulls_last(), F.col("status").desc_nulls_last()
+    )
+    repeat = F.lag("versionnumber").over(by_load).eqNullSafe(F.col("versionnumber"))
+    versions = rows.withColumn("__repeat", repeat).where(~F.col("__repeat"))
+    versions = versions.where(F.col("status").isin(*AUTO_STATUS_ORDER)).drop("__repeat")
+    earlier = Window.partitionBy("survey_cardid").orderBy("versionnumber")
+    steps = versions.select(
+        "survey_cardid",
+        "surveyyear",
+        "enumerator",
+        F.lag("versionnumber").over(earlier).alias("from_version"),
+        F.lag("status").over(earlier).alias("from_status"),
+        F.col("versionnumber").alias("to_version"),
+        F.col("status").alias("to_status"),
+        "modifiedon",
+    )
+    moved_back = steps.where(F.col("to_status") < F.col("from_status"))
+    return decode_codes(
+        moved_back, data.option_labels, {"from_status": "survey_autostatus", "to_status": "survey_autostatus"}
+    )
+
+
 def late_load_report(spark: SparkSession, base: str) -> DataFrame:
     """Late-arriving card rows by survey year and UTC load month."""
     card = CardData(spark, base).card
@@ -392,6 +444,36 @@ GROUP BY survey_cardid
 HAVING count(DISTINCT versionnumber) >= 2
 """
 
+STATUS_REGRESSIONS_SQL = f"""
+WITH v AS (
+    SELECT * FROM (
+        SELECT survey_cardid, versionnumber, modifiedon, survey_sahsrsyear AS surveyyear,
+               survey_sahenumerator AS enumerator, survey_autostatus AS status,
+               row_number() OVER (PARTITION BY survey_cardid, versionnumber
+                                  ORDER BY load_date_time DESC NULLS LAST, survey_autostatus DESC NULLS LAST) AS rn
+        FROM card
+        WHERE versionnumber IS NOT NULL
+          AND survey_cardid IN (SELECT survey_cardid FROM ({CURRENT_CARDS_SQL}))
+    )
+    WHERE rn = 1 AND status IN (100000000, 100000001, 100000002, 100000003)
+), s AS (
+    SELECT survey_cardid, surveyyear, enumerator,
+           lag(versionnumber) OVER w AS from_version, lag(status) OVER w AS from_status,
+           versionnumber AS to_version, status AS to_status, modifiedon
+    FROM v
+    WINDOW w AS (PARTITION BY survey_cardid ORDER BY versionnumber)
+)
+SELECT survey_cardid, surveyyear, enumerator, from_version,
+       coalesce(f.label, CAST(from_status AS VARCHAR)) AS from_status, to_version,
+       coalesce(t.label, CAST(to_status AS VARCHAR)) AS to_status, modifiedon
+FROM s
+LEFT JOIN (SELECT DISTINCT code, label FROM option_labels
+           WHERE entity = 'card' AND lang = 1033 AND attribute = 'survey_autostatus') f ON f.code = s.from_status
+LEFT JOIN (SELECT DISTINCT code, label FROM option_labels
+           WHERE entity = 'card' AND lang = 1033 AND attribute = 'survey_autostatus') t ON t.code = s.to_status
+WHERE to_status < from_status
+"""
+
 LATE_LOAD_REPORT_SQL = """
 SELECT survey_sahsrsyear AS surveyyear,
        strftime(timezone('UTC', load_date_time), '%Y-%m') AS load_month,

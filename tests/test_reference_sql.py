@@ -28,6 +28,7 @@ CASES = {
     "orphan_province_ids": (profiles.orphan_province_ids, profiles.ORPHAN_PROVINCE_IDS_SQL),
     "exact_repeat_rows": (profiles.exact_repeat_rows, profiles.EXACT_REPEAT_ROWS_SQL),
     "card_version_history": (profiles.card_version_history, profiles.CARD_VERSION_HISTORY_SQL),
+    "status_regressions": (profiles.status_regressions, profiles.STATUS_REGRESSIONS_SQL),
     "late_load_report": (profiles.late_load_report, profiles.LATE_LOAD_REPORT_SQL),
     "duplicate_card_rows": (profiles.duplicate_card_rows, profiles.DUPLICATE_CARD_ROWS_SQL),
     "structure_survey_coverage": (profiles.structure_survey_coverage, profiles.STRUCTURE_SURVEY_COVERAGE_SQL),
