@@ -31,7 +31,7 @@ MISMATCH = 4  # a differing word outweighs four that agree
 MOST_FILTERED = 2_000_000  # benchmark hashes up to which documents are filtered before the join
 
 _TO_WORDS = bytes(
-    c + 32 if 65 <= c < 91 else c if 97 <= c < 123 or 48 <= c < 58 or c > 127 else 32 for c in range(256)
+    c if 97 <= c < 123 or 48 <= c < 58 or c > 127 else 32 for c in range(256)
 )
 
 
@@ -62,7 +62,7 @@ def passes(seeds: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def seeded(frame: DataFrame, table: np.ndarray | None = None) -> DataFrame:
-    """Rows (id, text) with at least one seed: id, words (their hashes), and
+    """Rows (id, text in lower case) with at least one seed: id, words (their hashes), and
     starts and seeds as arrays, only those that ``table`` may hold."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     Texts of fewer than ``SPAN`` words, null and empty ones among them, match
     nothing.  Repeated rows are reported once, rows without an id under null.
     """
-    tests = seeded(items.select(F.col("item_id").cast("long"), F.col("text").cast("string")))
+    tests = seeded(items.select(F.col("item_id").cast("long"), F.lower("text")))
     tests = stored(tests.select(F.col("id").alias("item"), F.col("words").alias("item_words"), "starts", "seeds"), "benchmark-leaks")
     test_seeds = tests.select("item", "item_words", F.explode(F.arrays_zip("starts", "seeds")).alias("s")).select(
         "item", "item_words", F.col("s.starts").alias("item_start"), F.col("s.seeds").alias("seed")
@@ -135,7 +135,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = test_seeds.select("seed").distinct().limit(MOST_FILTERED + 1).toPandas()["seed"].to_numpy(np.int64)
     table = seed_filter(known.view(np.uint64)) if len(known) <= MOST_FILTERED else None
 
-    near = seeded(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), table)
+    near = seeded(docs.select(F.col("doc_id").cast("long"), F.lower("text")), table)
     near = stored(near.withColumn("row", F.xxhash64("id", "words")), "benchmark-leaks")
     hits = (
         near.select("row", F.explode(F.arrays_zip("starts", "seeds")).alias("s"))
