@@ -57,12 +57,10 @@ def secrets_in(text: str | None, least_cost: float = LEAST_COST) -> list[tuple[s
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-@F.pandas_udf(FINDINGS)
 def _found(texts: pd.Series) -> pd.Series:
     return texts.map(secrets_in)
 
 
-@F.pandas_udf("string")
 def _masked(texts: pd.Series) -> pd.Series:
     def masked(text):
         if text is None:
@@ -80,12 +78,12 @@ def _masked(texts: pd.Series) -> pd.Series:
 def secrets(text: Column | str) -> Column:
     """The secrets of a text: an array of (kind, start, end, cost), empty for
     a null text."""
-    return _found(text)
+    return F.pandas_udf(_found, FINDINGS)(text)
 
 
 def mask_secrets(text: Column | str) -> Column:
     """The text with each secret replaced by its kind in angle brackets."""
-    return _masked(text)
+    return F.pandas_udf(_masked, "string")(text)
 
 
 def _spans(found: str) -> Column:
