@@ -62,9 +62,11 @@ def address_tokens(address: Column | str) -> Column:
 
 
 def address_key(tokens: Column) -> Column:
-    """The address's first number (its civic number), or '' when it has
-    none: the blocking key."""
-    numbers = F.filter(tokens, lambda w: w.rlike(_NUMBER))
+    """The address's first number that does not follow a unit word (its civic
+    number), or '' when it has none: the blocking key."""
+    units = F.array(*[F.lit(u) for u in UNIT_WORDS])
+    of_unit = lambda i: F.coalesce(F.array_contains(units, F.get(tokens, i - 1)), F.lit(False))
+    numbers = F.filter(tokens, lambda w, i: w.rlike(_NUMBER) & ~of_unit(i))
     return F.coalesce(F.try_element_at(numbers, F.lit(1)), F.lit(""))
 
 

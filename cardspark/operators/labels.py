@@ -96,6 +96,7 @@ def decode_codes(
     entity: str = "card",
     lang: int = ENGLISH,
     codebook: Codebook | None = None,
+    max_labels: int = MAX_INLINE_LABELS,
 ) -> DataFrame:
     """Replace option codes by their labels.
 
@@ -103,21 +104,25 @@ def decode_codes(
     takes (default: the questionnaire's 33 coded columns, by extract name).
     A code without a label becomes its decimal text; null stays null.  Small
     codebooks are inlined as literal maps, so decoding is one projection with no
-    join; a codebook too large to inline is joined instead, one attribute at a
-    time.
+    join; a codebook of more than ``max_labels`` labels is joined instead, one
+    attribute at a time.  A code with two different labels is an error either way.
     """
     if bindings is None:
         bindings = {c.output: c.source for c in CODE_COLUMNS}
     bindings = {k: v for k, v in bindings.items() if k in df.columns}
     _check_codes(df, bindings)
     if codebook is None:
-        codebook = load_codebook(option_labels, entity, lang)
+        codebook = load_codebook(option_labels, entity, lang, max_labels)
     if codebook is not None:
         return replace_columns(df, {c: decode_sql(c, codebook.for_attribute(a)) for c, a in bindings.items()})
     rows = codebook_rows(option_labels, entity, lang)
     for c, attribute in bindings.items():
-        labels = rows.where(F.col("attribute") == attribute).select(
-            F.col("code").alias("__code"), F.col("label").alias("__label")
+        conflict = F.concat(F.lit(f"option code {attribute}="), "code", F.lit(" has two labels"))
+        labels = (
+            rows.where(F.col("attribute") == attribute)
+            .groupBy("code")
+            .agg(F.when(F.count("*") > 1, F.raise_error(F.first(conflict))).otherwise(F.min("label")).alias("__label"))
+            .withColumnRenamed("code", "__code")
         )
         df = (
             df.join(labels, F.col(c).cast("string") == F.col("__code"), "left")

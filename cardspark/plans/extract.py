@@ -75,7 +75,7 @@ def enrich(cards: DataFrame, structure: DataFrame, province_state: DataFrame) ->
 
 def extract(
     card: DataFrame,
-    structure: DataFrame,
+    structure: DataFrame | None,
     province_state: DataFrame,
     option_labels: DataFrame,
     codebook: Codebook | None = None,
@@ -83,14 +83,16 @@ def extract(
 ) -> DataFrame:
     """The labelled, enriched 192-column extract of ``card``, one row per card
     row.  ``carry`` names dropped projected columns (such as the card GUID
-    ``cardidlookup``) to keep after the 192."""
+    ``cardidlookup``) to keep after the 192.  Without a structure table, the
+    columns that come from it are left out."""
     if codebook is None:
         codebook = load_codebook(option_labels)
     cards = labelled_cards(card, option_labels, codebook)
-    cards = join_structure(cards, structure_lookup(structure))
+    if structure is not None:
+        cards = join_structure(cards, structure_lookup(structure))
     cards = join_province(cards, province_lookup(province_state))
     cards = recode_province(cards)
-    return select_columns(cards, [*extract_columns(), *carry])
+    return select_columns(cards, [c for c in (*extract_columns(), *carry) if c in cards.columns])
 
 
 def audit(card: DataFrame) -> DataFrame:
@@ -103,11 +105,16 @@ def data_extract(data: CardData) -> DataFrame:
     return extract(data.card, data.structure, data.province_state, data.option_labels)
 
 
-def current_extract(data: CardData) -> DataFrame:
+def current_extract(data: CardData, with_structure: bool = True) -> DataFrame:
     """The extract of the current cards (latest version per card GUID,
     deletions applied), with the card GUID kept as a 193rd column
-    ``survey_cardid`` for reports that name cards."""
+    ``survey_cardid`` for reports that name cards.  Reports that need nothing of
+    the structure table leave its join out."""
     ext = extract(
-        data.current_card(), data.structure, data.province_state, data.option_labels, carry=("cardidlookup",)
+        data.current_card(),
+        data.structure if with_structure else None,
+        data.province_state,
+        data.option_labels,
+        carry=("cardidlookup",),
     )
     return ext.withColumnRenamed("cardidlookup", "survey_cardid")

@@ -23,7 +23,7 @@ SURVEY_YEARS = (2018, 2020, 2022, 2023, 2024, 2025)
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
-    return current_extract(CardData(spark, base)).withColumnRenamed("provinceid", "province_code")
+    return current_extract(CardData(spark, base), with_structure=False).withColumnRenamed("provinceid", "province_code")
 
 
 def _count() -> Column:

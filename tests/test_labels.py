@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cardspark.operators.labels import Codebook, decode_codes, label_flags, normalize_flags, recode_province
 
 
@@ -34,10 +36,22 @@ def test_decoding_a_large_codebook_joins_the_label_table(spark):
         "entity string, attribute string, code int, lang int, label string, display_order int",
     )
     df = spark.createDataFrame([(1,), (2,), (None,)], "dweltype int")
-    out = decode_codes(df, labels, {"dweltype": "survey_dwellingtype"}, codebook=None)
+    out = decode_codes(df, labels, {"dweltype": "survey_dwellingtype"}, max_labels=0)
+    assert "Join" in out._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r[0] or "" for r in out.collect()) == ["", "2", "One"]
 
 
+@pytest.mark.parametrize("max_labels", [0, 100])
+def test_a_code_with_two_labels_is_an_error_at_any_codebook_size(spark, max_labels):
+    labels = spark.createDataFrame(
+        [("card", "survey_dwellingtype", 1, 1033, "One", 1), ("card", "survey_dwellingtype", 1, 1033, "Uno", 1)],
+        "entity string, attribute string, code int, lang int, label string, display_order int",
+    )
+    df = spark.createDataFrame([(1,)], "dweltype int")
+    with pytest.raises(Exception, match="has two labels"):
+        decode_codes(df, labels, {"dweltype": "survey_dwellingtype"}, max_labels=max_labels).collect()
+
+
 def test_province_codes_need_the_exact_name(spark):
     rows = [("Ontario", "AbC"), ("Ontario ", "AbC"), ("ontario", "x"), (None, "Guid"), (None, None), ("Nunavut", None)]
     df = spark.createDataFrame(rows, "province string, provinceid string")
