@@ -17,7 +17,8 @@ what links connect.
    full shingle sets.
 5. Only buckets whose members are then still in several groups need more:
    their members are compared in blocks, block against block, spread over
-   tasks, and only pairs that survive the same test leave a task.
+   tasks, by the same test and on the full sets.  A task returns only as many
+   links as join groups.
 """
 
 from __future__ import annotations
@@ -40,9 +41,10 @@ from cardspark.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 50, 6
+BAND_MASK = 63  # bits of a bucket's key that hold the number of its band
 BATCH = 50  # signature values compared before each look at the posterior
 MISS = 1e-6  # probability at which a pair is given up
-BLOCK = 256  # members of a bucket compared with each other in one piece
+BLOCK = 1024  # members of a bucket compared with each other in one piece
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -93,7 +95,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 mins = signature(shingles)
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 mixed = (mins.reshape(BANDS, BAND_ROWS) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
-                bands.append((mixed ^ (mixed >> np.uint64(31))).view(np.int64))
+                mixed = mixed ^ (mixed >> np.uint64(31))
+                bands.append((mixed & ~np.uint64(BAND_MASK) | np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 bits.append((mins >> np.uint32(24) ^ mins & np.uint32(255)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -107,6 +110,8 @@ def _surviving(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     alive = np.arange(len(a))
     matches = np.zeros(len(a), np.int64)
     for k, least in enumerate(_LEAST):
+        if not len(alive):
+            break
         cut = slice(k * BATCH, (k + 1) * BATCH)
         matches = matches + (a[alive, cut] == b[alive, cut]).sum(axis=1)
         alive, matches = alive[matches >= least], matches[matches >= least]
@@ -123,17 +128,32 @@ def _probable(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield frame.iloc[_surviving(_matrix(frame["bits_a"]), _matrix(frame["bits_b"]))][["a", "b"]]
 
 
-def _probable_in_block(frame: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different groups between two blocks of a bucket's members."""
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted shingle sets are similar enough."""
+    both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both)
+
+
+def _links_between_groups(frame: pd.DataFrame) -> pd.DataFrame:
+    """Links between two blocks of a bucket's members, as many as it takes to
+    join the groups that have any."""
     i, j = frame["i"].iloc[0], frame["j"].iloc[0]
-    frame = frame.sort_values(["group", "node"])
-    left, right = frame[frame["block"] == i], frame[frame["block"] == j]
-    bits, found = _matrix(right["bits"]), []
-    for node, group, own in zip(left["node"], left["group"], _matrix(left["bits"])):
-        other = np.flatnonzero((right["group"].to_numpy() != group) & ((right["node"].to_numpy() > node) | (i != j)))
-        near = other[_surviving(np.broadcast_to(own, (len(other), len(own))), bits[other])]
-        found.append(pd.DataFrame({"a": node, "b": right["node"].to_numpy()[near]}))
-    return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    frame = frame.sort_values(["block", "node"], ignore_index=True)
+    nodes, bits, group = frame["node"].tolist(), _matrix(frame["bits"]), frame["group"].to_numpy(copy=True)
+    sets = [np.frombuffer(x, np.uint64) for x in frame["shingles"]]
+    band = int(frame["bucket"].iloc[0]) & BAND_MASK
+    middle, links = int((frame["block"] == i).sum()), []
+    for q in range(middle):
+        other = np.arange(q + 1 if i == j else middle, len(nodes))
+        other = other[group[other] != group[q]]
+        # A pair is compared only in the first of the buckets that it shares.
+        shared = (bits[other, : (band + 1) * BAND_ROWS] == bits[q, : (band + 1) * BAND_ROWS]).reshape(-1, band + 1, BAND_ROWS)
+        other = other[shared.all(axis=2).argmax(axis=1) == band]
+        for o in other[_surviving(np.broadcast_to(bits[q], (len(other), bits.shape[1])), bits[other])].tolist():
+            if group[o] != group[q] and _similar(sets[q], sets[o]):
+                links.append((nodes[q], nodes[o]))
+                group[group == group[o]] = group[q]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,26 +165,14 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        keep = []
-        for x, y in zip(frame["set_a"], frame["set_b"]):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
+        keep = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(frame["set_a"], frame["set_b"])]
         yield frame.loc[np.array(keep, bool), ["a", "b"]]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, job: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(pairs, job)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(
-        texts.join(ids, "node", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary"), job
-    )
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .mapInPandas(_linked, "a long, b long")
-    )
+def _sets_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The full shingle sets of some documents."""
+    chosen = texts.join(nodes.distinct(), "node", "left_semi")
+    return stored(chosen.mapInArrow(_shingle_sets, "node long, shingles binary").dropDuplicates(["node"]), "near-duplicates")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,8 +206,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     bits_a, bits_b = (bits.select(F.col("node").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
     first_pairs = members.where("node > least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     probable = first_pairs.join(bits_a, "a").join(bits_b, "b").select("a", "b", "bits_a", "bits_b")
-    links = _verified(probable.mapInPandas(_probable, "a long, b long"), texts, "near-duplicates")
-    links = stored(links, "near-duplicates")
+    probable = stored(probable.mapInPandas(_probable, "a long, b long"), "near-duplicates")
+    sets = _sets_of(probable.select(F.explode(F.array("a", "b")).alias("node")), texts)
+    set_a, set_b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    links = stored(probable.join(set_a, "a").join(set_b, "b").mapInPandas(_linked, "a long, b long"), "near-duplicates")
 
     # Members of buckets that still hold several groups, first member aside.
     groups = linked_components(links, "a", "b")
@@ -219,10 +229,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", "node", "group", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(bits, "node")
     )
-    more = spread.groupBy("bucket", "i", "j").applyInPandas(_probable_in_block, "a long, b long").distinct()
-    links = links.union(_verified(more, texts, "near-duplicates"))
+    spread = stored(spread, "near-duplicates")
+    compared = spread.join(bits, "node").join(_sets_of(spread.select("node"), texts), "node")
+    more = compared.groupBy("bucket", "i", "j").applyInPandas(_links_between_groups, "a long, b long")
+    links = links.union(stored(more, "near-duplicates"))
 
     groups = linked_components(links.union(copies.where("node <> first")), "a", "b")
     return (
