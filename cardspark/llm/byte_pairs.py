@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,14 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r["value"].split() for r in lines if r["value"].strip())}
 
 
-def _u32(values) -> bytes:
-    return np.asarray(values, np.uint32).tobytes()
+def _packed(values) -> bytes:
+    """Numbers as compressed bytes, the bytes of equal weight side by side."""
+    return zstandard.compress(np.asarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def _block(rows: pa.RecordBatch, texts: list[bytes], kinds: np.ndarray, parts: int):
@@ -68,15 +75,17 @@ def _block(rows: pa.RecordBatch, texts: list[bytes], kinds: np.ndarray, parts: i
     slots, hashes = pd.factorize(run_hashes(codes.astype(np.uint64) + np.uint64(1), starts))
     where = np.empty(len(hashes), np.int64)
     where[slots[::-1]] = np.arange(len(slots))[::-1]  # a place of each distinct word
+    until = np.append(starts[1:], len(codes))
+    words = [joined[a:b] for a, b in zip(starts[where].tolist(), until[where].tolist())]
     part = (hashes % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    number = np.empty(len(order), np.uint32)
-    number[order] = np.arange(len(order))
-    until = np.append(starts[1:], len(codes))
-    by_part = []
+    by_part, numbered = [], []
     for mine in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        places = where[mine]
-        by_part.append((int(part[mine[0]]), [joined[a:b].encode() for a, b in zip(starts[places].tolist(), until[places].tolist())]))
+        mine = sorted(mine.tolist(), key=words.__getitem__)  # neighbours share letters and compress well
+        by_part.append((int(part[mine[0]]), [words[k].encode() for k in mine]))
+        numbered += mine
+    number = np.empty(len(order), np.uint32)
+    number[numbered] = np.arange(len(order))
     return block, counts, number[slots], by_part
 
 
@@ -87,28 +96,29 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) ->
     for batch in batches:
         out = []
         for row in batch.to_pylist():
-            sizes, ids, at = [], [], 0
-            for size in np.frombuffer(row["sizes"], np.uint32).tolist():
-                word = row["words"][at:at + size]
+            sizes, ids, at, words = [], [], 0, zstandard.decompress(row["words"])
+            for size in _unpacked(row["sizes"]).tolist():
+                word = words[at:at + size]
                 at += size
                 if word not in known:
                     known[word] = encoding.encode_ordinary(word.decode())
                 sizes.append(len(known[word]))
                 ids += known[word]
-            out.append({"block": row["block"], "part": row["part"], "sizes": _u32(sizes), "ids": _u32(ids)})
+            out.append({"block": row["block"], "part": row["part"], "sizes": _packed(sizes), "ids": _packed(ids)})
         if out:
             yield pa.RecordBatch.from_pylist(out, batch.schema.set(3, pa.field("ids", pa.binary())))
 
 
 def _assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """Put the texts of one block together from the ids of its words."""
-    by_part = sorted(words.to_pylist(), key=lambda r: r["part"])
-    sizes = np.concatenate([np.empty(0, np.uint32), *(np.frombuffer(r["sizes"], np.uint32) for r in by_part)]).astype(np.int64)
-    ids = np.concatenate([np.empty(0, np.uint32), *(np.frombuffer(r["ids"], np.uint32) for r in by_part)])
+    # Equal blocks have asked for the same words; one answer does.
+    by_part = sorted({r["part"]: r for r in words.to_pylist()}.items())
+    sizes = np.concatenate([np.empty(0, np.int64), *(_unpacked(r["sizes"]).astype(np.int64) for _, r in by_part)])
+    ids = np.concatenate([np.empty(0, np.uint32), *(_unpacked(r["ids"]) for _, r in by_part)])
     firsts = np.cumsum(sizes) - sizes
     doc_ids, tokens = [], []
     for row in blocks.to_pylist():
-        slots = np.frombuffer(pa.decompress(row["slots"], 4 * sum(row["n_words"]), "zstd"), np.uint32) if sum(row["n_words"]) else np.empty(0, np.int64)
+        slots = _unpacked(row["slots"])
         if len(slots) and (not len(sizes) or slots.max() >= len(sizes)):
             raise RuntimeError("the documents changed between two reads; write them to storage before encoding")
         for doc_id, mine in zip(row["doc_ids"], np.split(slots, np.cumsum(row["n_words"])[:-1])):
@@ -140,8 +150,8 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 block, _, _, by_part = _block(rows, data, kinds.value, parts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * len(by_part), pa.int64()), pa.array([p for p, _ in by_part], pa.int32()),
-                     pa.array([_u32([len(w) for w in ws]) for _, ws in by_part], pa.binary()),
-                     pa.array([b"".join(ws) for _, ws in by_part], pa.binary())],
+                     pa.array([_packed([len(w) for w in ws]) for _, ws in by_part], pa.binary()),
+                     pa.array([zstandard.compress(b"".join(ws)) for _, ws in by_part], pa.binary())],
                     names=["block", "part", "sizes", "words"],
                 )
 
@@ -149,19 +159,14 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for rows, data in pieces(batch):
                 block, counts, slots, _ = _block(rows, data, kinds.value, parts)
-                packed = pa.compress(slots.tobytes(), "zstd", asbytes=True) if len(slots) else b""
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())),
-                     pa.array([list(map(int, counts))], pa.list_(pa.int32())), pa.array([packed], pa.binary())],
+                     pa.array([list(map(int, counts))], pa.list_(pa.int32())), pa.array([_packed(slots)], pa.binary())],
                     names=["block", "doc_ids", "n_words", "slots"],
                 )
 
-    encoded = (
-        texts.mapInArrow(words, _WORDS)
-        .repartition(parts, "part")
-        .mapInArrow(lambda batches: _encode_words(batches, shared.value), _CODES)
-        .dropDuplicates(["block", "part"])  # equal blocks ask for the same words
-    )
+    asked = texts.mapInArrow(words, _WORDS).repartition(parts, "part")
+    encoded = asked.mapInArrow(lambda batches: _encode_words(batches, shared.value), _CODES)
     return (
         texts.mapInArrow(blocks, _BLOCKS)
         .groupBy("block")

@@ -31,9 +31,10 @@ def piece_starts(codes: np.ndarray, firsts: np.ndarray, kinds: np.ndarray) -> np
     new_text = np.zeros(n + 1, bool)
     new_text[firsts] = True
     new_text[n] = True
-    before = np.concatenate(([-1], kind[:-1]))
+    none = np.array([-1], np.int8)
+    before = np.concatenate((none, kind[:-1]))
     before[new_text[:n]] = -1
-    after = np.concatenate((kind[1:], [-1]))
+    after = np.concatenate((kind[1:], none))
     after[new_text[1:]] = -1
     space = kind == 0
     blank_before = np.concatenate(([False], codes[:-1] == _BLANK)) & ~new_text[:n]

@@ -47,10 +47,13 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash the runs of ``values`` that begin at ``starts`` (the first at 0)
     and end where the next begins.  Zeros at the end of a run do not count."""
-    offset = np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+    offset = np.arange(len(values), dtype=np.int32)
+    offset -= np.repeat(starts.astype(np.int32), np.diff(starts, append=len(values)))
     powers = np.full(int(offset.max()) + 1, MULTIPLIER)
     np.multiply.accumulate(powers, out=powers)
-    return mixed(np.add.reduceat(values * powers[offset], starts))
+    weights = powers[offset]
+    weights *= values
+    return mixed(np.add.reduceat(weights, starts))
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
