@@ -35,6 +35,8 @@ from cardspark.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+BLOCK_BYTES = 3_000_000  # of text; larger blocks share more words but take more memory
+
 _WORDS = "block long, part int, sizes binary, words binary"
 _BLOCKS = "block long, doc_ids array<long>, n_words array<int>, slots binary"
 _CODES = "block long, part int, sizes binary, ids binary"
@@ -146,7 +148,7 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data in pieces(batch):
+            for rows, data in pieces(batch, BLOCK_BYTES):
                 block, _, _, by_part = _block(rows, data, kinds.value, parts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * len(by_part), pa.int64()), pa.array([p for p, _ in by_part], pa.int32()),
@@ -157,7 +159,7 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data in pieces(batch):
+            for rows, data in pieces(batch, BLOCK_BYTES):
                 block, counts, slots, _ = _block(rows, data, kinds.value, parts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block]), pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())),
