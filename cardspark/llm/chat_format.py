@@ -74,8 +74,10 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
         jumps.append(above.where("up is not null").select("conv_id", "message_id", "up"))
         higher = above.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
         above = (
-            above.join(higher, ["conv_id", "up"], "left")
-            .select("conv_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
+            above.where("up is not null")
+            .join(higher, ["conv_id", "up"])
+            .select("conv_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"))
+            .union(above.where("up is null"))
             .checkpoint()
         )
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id"))
