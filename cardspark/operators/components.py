@@ -1,21 +1,20 @@
 """Connected components of records linked through shared keys.
 
 Records are linked when they share the value of any key column.  Instead of
-building the links pair by pair, each key value acts as a hub: every round
-takes the least label of each hub's records and gives every record the
-least label among its hubs.  Labels start as the record ids, so the final
-label of a component is its least id.  Each round is two aggregations and
-two joins; it repeats until no label changes, and each round's labels are
-checkpointed to cut the lineage.
+linking them pair by pair, each record is linked to the least record with the
+same key value, so a value shared by n records gives n - 1 links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardspark.operators.links import linked_components
+
 
 def connected_components(nodes: DataFrame, node_id: str, keys: Sequence[str]) -> DataFrame:
     """Label every node with the least ``node_id`` of its component.
@@ -23,20 +22,12 @@ def connected_components(nodes: DataFrame, node_id: str, keys: Sequence[str]) ->
     ``nodes`` holds one row per node with its id and one column per link key;
     a null key links nothing.  Returns (node_id, component).
     """
-    hubs = [f"__hub{i}" for i in range(len(keys))]
-    base = nodes.select(F.col(node_id).alias("__id"), *[F.col(k).alias(h) for k, h in zip(keys, hubs)])
-    labels = base.select("__id", *hubs, F.col("__id").alias("__label")).checkpoint()
-    while True:
-        updated = labels
-        for h in hubs:
-            least = labels.where(F.col(h).isNotNull()).groupBy(F.col(h).alias("__key")).agg(F.min("__label").alias("__hub_label"))
-            updated = updated.join(least, updated[h] == least["__key"], "left").select(
-                "__id", *hubs, F.least("__label", F.coalesce("__hub_label", "__label")).alias("__label")
-            )
-        updated = updated.checkpoint()
-        changed = updated.join(labels.select("__id", F.col("__label").alias("__old")), "__id").where(
-            F.col("__label") != F.col("__old")
-        )
-        if changed.limit(1).count() == 0:
-            return updated.select(F.col("__id").alias(node_id), F.col("__label").alias("component"))
-        labels = updated
+
+    def links_by(key: str) -> DataFrame:
+        rows = nodes.where(F.col(key).isNotNull()).select(F.col(node_id).alias("a"), F.col(key).alias("key"))
+        return rows.join(rows.groupBy("key").agg(F.min("a").alias("b")), "key").where("a != b").select("a", "b")
+
+    found = linked_components(reduce(DataFrame.union, [links_by(k) for k in keys]), "a", "b")
+    return nodes.select(F.col(node_id).alias("node")).join(found, "node", "left").select(
+        F.col("node").alias(node_id), F.coalesce("component", "node").alias("component")
+    )

@@ -1,13 +1,12 @@
 """A persistent current-state table of cards, keyed by card GUID.
 
-Merging is copy-on-write by hash bucket: a merge reads the table's rows of
-only the buckets its input touches, combines them with the input, and
-writes those buckets into a new version folder.  A log of (version, bucket)
-rows, appended after the write, says which version holds each bucket; a
-version that is in the log is never merged again, and a merge that died
-before its log entry is simply repeated.  Merging the same input twice
-therefore changes nothing, and the work of a merge grows with the buckets it
-touches, not with the table.
+The table is split into hash buckets.  A merge appends the input's rows, one
+per card GUID, as a change to the buckets they fall in, so a small batch
+writes little.  A bucket that has gathered ``COMPACT_AFTER`` changes is
+rewritten whole by the next merge that touches it.  A log, appended after the
+write, says which versions hold each bucket and which input batch each
+version came from: a batch that is in the log is never merged again, and a
+merge that died before its log entry is simply repeated.
 
 Every state row holds all card columns of the chosen (latest) version of a
 card plus ``__deleted_until``, the latest deletion time seen for that GUID.
@@ -26,43 +25,62 @@ from cardspark.sinks.partitioned import read_if_exists
 
 DELETED = "__deleted_until"
 BUCKET = "__bucket"
+PART = "__part"
+COMPACT_AFTER = 8
+LOG_SCHEMA = "version bigint, bucket int, whole boolean, buckets int, source string, batch bigint"
 
 
 class CurrentStateTable:
+    """The table in folder ``path``.  ``buckets`` holds for a new table only;
+    an existing one keeps the number it was made with."""
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        log = self._log()
+        made_with = None if log is None else log.select("buckets").first()
+        self.buckets = made_with[0] if made_with else buckets
 
     # -- log -------------------------------------------------------------
     def _log(self) -> DataFrame | None:
         return read_if_exists(self.spark, f"{self.path}/_log")
 
-    def versions(self) -> set[int]:
+    def next_version(self) -> int:
         log = self._log()
-        return set() if log is None else {r[0] for r in log.select("version").distinct().collect()}
+        latest = None if log is None else log.agg(F.max("version")).first()[0]
+        return 0 if latest is None else latest + 1
 
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+    def has_merged(self, source: str, batch: int) -> bool:
+        """Whether batch number ``batch`` of ``source`` is in the table."""
+        log = self._log()
+        return log is not None and not log.where((F.col("source") == source) & (F.col("batch") == batch)).isEmpty()
 
     def _bucket(self, key: str = CARD_KEY):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _paths(self, buckets: list[int] | None = None) -> list[str]:
+    def _versions(self) -> dict[int, list[int]]:
+        """The versions that make up each bucket: its last whole one and the
+        changes since, at most ``COMPACT_AFTER`` + 1 of them."""
         log = self._log()
         if log is None:
-            return []
-        if buckets is not None:
-            log = log.where(F.col("bucket").isin(*buckets))
-        latest = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        return [f"{self.path}/v={r['version']}/{BUCKET}={r['bucket']}" for r in latest]
+            return {}
+        last_whole = F.max(F.when(F.col("whole"), F.col("version"))).over(Window.partitionBy("bucket"))
+        live = log.withColumn("since", last_whole).where("version >= since")
+        return {r[0]: r[1] for r in live.groupBy("bucket").agg(F.collect_set("version")).collect()}
 
-    # -- reading ---------------------------------------------------------
-    def state(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """All state rows (cards and pending deletions)."""
-        paths = self._paths(buckets)
+    def _read(self, held: dict[int, list[int]]) -> DataFrame | None:
+        paths = [f"{self.path}/v={v}/{BUCKET}={b}" for b, versions in held.items() for v in versions]
         return self.spark.read.parquet(*paths) if paths else None
 
+    # -- reading ---------------------------------------------------------
+    def state(self) -> DataFrame | None:
+        """All state rows (cards and pending deletions), one per card GUID."""
+        held = self._versions()
+        rows = self._read(held)
+        if rows is None or all(len(versions) == 1 for versions in held.values()):
+            return rows
+        return merge_state_rows(rows, [c for c in rows.columns if c != DELETED], [CARD_KEY])
+
     def current(self) -> DataFrame | None:
         """All card columns of every current card."""
         state = self.state()
@@ -72,58 +90,62 @@ class CurrentStateTable:
         return state.where(alive).drop(DELETED)
 
     # -- merging ---------------------------------------------------------
-    def merge(self, cards: DataFrame, deletions: DataFrame, version: int | None = None) -> int:
-        """Merge card rows and deletion rows (cardidlookup, deletedon) as
-        ``version`` (default: the next one).  Returns the version.
+    def merge(self, cards: DataFrame, deletions: DataFrame, source: str | None = None, batch: int | None = None) -> None:
+        """Merge card rows and deletion rows (cardidlookup, deletedon).
+
+        A stream names itself in ``source`` and numbers its batches, so that a
+        replayed batch changes nothing.
 
         The input is first reduced to the latest version and the latest
-        deletion per card GUID (both limited map-side, so a card with very
-        many rows costs no more than one after the first shuffle); the
-        reduced rows and the touched buckets' state rows are then shuffled
-        once by bucket, combined per GUID with window functions inside each
-        bucket, and written one bucket folder per bucket."""
-        version = self.next_version() if version is None else version
-        if version in self.versions():
-            return version
+        deletion per card GUID.  Its rows, with the present rows of buckets due
+        to be rewritten, are then shuffled once, by bucket and a part of the
+        bucket, so that the number of tasks follows the session's shuffle
+        partitions and not the number of buckets."""
+        if source is not None and self.has_merged(source, batch):
+            return
         columns = cards.columns
+        keys = cards.select(CARD_KEY).union(deletions.select("cardidlookup"))
+        touched = [r[0] for r in keys.select(self._bucket().alias(BUCKET)).distinct().collect()]
+        if not touched:
+            return
+        held, version = self._versions(), self.next_version()
+        whole = {b for b in touched if not 0 < len(held.get(b, [])) <= COMPACT_AFTER}
+
         latest = latest_versions(cards).withColumn(DELETED, F.lit(None).cast("timestamp"))
         marks = deletions.groupBy(F.col("cardidlookup").alias(CARD_KEY)).agg(F.max("deletedon").alias(DELETED))
         tombstones = marks.select(
             *[F.col(c) if c in (CARD_KEY, DELETED) else F.lit(None).cast(cards.schema[c].dataType).alias(c) for c in columns + [DELETED]]
         )
-        incoming = latest.unionByName(tombstones).withColumn(BUCKET, self._bucket()).persist()
-        try:
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return version
-            rows = incoming
-            old = self.state(touched)
-            if old is not None:
-                rows = rows.unionByName(old.select(*columns, DELETED).withColumn(BUCKET, self._bucket()))
-            merged = merge_state_rows(rows.repartition(len(touched), BUCKET), columns)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(f"{self.path}/v={version}")
-            )
-            log = self.spark.createDataFrame([(version, b) for b in touched], "version bigint, bucket int")
-            log.write.mode("append").parquet(f"{self.path}/_log")
-        finally:
-            incoming.unpersist()
-        return version
-
-
-def merge_state_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+        rows = latest.unionByName(tombstones)
+        old = self._read({b: held[b] for b in whole if b in held})
+        if old is not None:
+            rows = rows.unionByName(old.select(*columns, DELETED))
+        parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // len(touched))
+        part = F.pmod(F.hash(CARD_KEY), F.lit(parts))
+        rows = rows.withColumn(BUCKET, self._bucket()).withColumn(PART, part).repartition(BUCKET, PART)
+        (
+            merge_state_rows(rows, columns, [BUCKET, PART, CARD_KEY])
+            .drop(PART)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(f"{self.path}/v={version}")
+        )
+        entries = [(version, b, b in whole, self.buckets, source, batch) for b in touched]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+
+
+def merge_state_rows(rows: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
     """Combine state rows per card GUID: the latest card version (rows
     without a card, pure deletions, rank last) with the latest deletion time
-    seen.  Rows partitioned by bucket need no further shuffle."""
-    group = Window.partitionBy(BUCKET, CARD_KEY)
+    seen.  ``keys`` is the card GUID, after any columns derived from it by
+    which the rows are partitioned already; those need no further shuffle."""
+    group = Window.partitionBy(*keys)
     order = group.orderBy(F.col("versionnumber").desc_nulls_last(), F.col("load_date_time").desc_nulls_last())
     ranked = rows.select(
         *columns,
         F.max(DELETED).over(group).alias(DELETED),
-        BUCKET,
+        *[k for k in keys if k != CARD_KEY],
         F.row_number().over(order).alias("__rank"),
     )
     return ranked.where(F.col("__rank") == 1).drop("__rank")

@@ -9,8 +9,8 @@ same checkpoint folder neither loses nor repeats rows:
   latest row per key;
 - row outputs use the Parquet file sink, whose commit log makes each batch's
   files visible exactly once;
-- the current-state table is merged batch by batch, the batch id being the
-  table version (see ``CurrentStateTable``).
+- the current-state table is merged batch by batch and logs the stream's
+  checkpoint folder and batch id (see ``CurrentStateTable``).
 
 ``run_*`` functions run a query until the input available now is consumed;
 a long-running deployment would use a processing-time trigger instead.
@@ -153,15 +153,11 @@ def run_current_state(cards: DataFrame, deletions: DataFrame, table: CurrentStat
     card_columns = cards.columns
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            loaded = batch.where(F.col("__kind") == "card").select(*card_columns)
-            deleted = batch.where(F.col("__kind") == "delete").select(
-                F.col("survey_cardid").alias("cardidlookup"), F.col("__deletedon").alias("deletedon")
-            )
-            table.merge(loaded, deleted, version=batch_id)
-        finally:
-            batch.unpersist()
+        loaded = batch.where(F.col("__kind") == "card").select(*card_columns)
+        deleted = batch.where(F.col("__kind") == "delete").select(
+            F.col("survey_cardid").alias("cardidlookup"), F.col("__deletedon").alias("deletedon")
+        )
+        table.merge(loaded, deleted, source=checkpoint, batch=batch_id)
 
     _await(load_events(cards, deletions).writeStream.foreachBatch(merge), checkpoint)
 

@@ -45,7 +45,7 @@ def test_components_equal_union_find(spark):
 
 
 def test_long_chain_is_one_component(spark):
-    nodes = [(f"n{i:03d}", f"k{i // 2}", f"j{(i + 1) // 2}") for i in range(40)]
+    nodes = [(f"n{i:04d}", f"k{i // 2}", f"j{(i + 1) // 2}") for i in range(1000)]
     df = spark.createDataFrame(nodes, "id string, addr string, owner string")
     got = {r["component"] for r in connected_components(df, "id", ["addr", "owner"]).collect()}
-    assert got == {"n000"}
+    assert got == {"n0000"}

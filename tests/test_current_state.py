@@ -10,7 +10,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from cardspark.operators.current import current_state
-from cardspark.operators.state_table import CurrentStateTable
+from cardspark.operators.state_table import COMPACT_AFTER, CurrentStateTable
 from cardspark.streaming.jobs import run_current_state
 from cardspark.streaming.sources import table_stream
 
@@ -59,9 +59,11 @@ def test_current_state_rules(spark):
 
 def test_table_merge_is_idempotent(spark, scratch):
     table = CurrentStateTable(spark, f"{scratch}/state", buckets=4)
-    v = table.merge(cards(spark), deletions(spark))
+    table.merge(cards(spark), deletions(spark), source="loads", batch=0)
     assert summary(table.current()) == EXPECTED
-    assert table.merge(cards(spark), deletions(spark), version=v) == v
+    assert table.next_version() == 1
+    table.merge(cards(spark), deletions(spark), source="loads", batch=0)
+    assert table.next_version() == 1
     assert summary(table.current()) == EXPECTED
     table.merge(cards(spark), deletions(spark))
     assert summary(table.current()) == EXPECTED
@@ -79,6 +81,33 @@ def test_table_merge_in_load_ordered_batches(spark, scratch):
     assert summary(table.current()) == EXPECTED
 
 
+def test_batches_of_different_sources_are_all_merged(spark, scratch):
+    table = CurrentStateTable(spark, f"{scratch}/state", buckets=4)
+    c, d = cards(spark), deletions(spark)
+    table.merge(c.where("survey_cardid = 'a'"), d.limit(0))
+    table.merge(c.where("survey_cardid != 'a'"), d.limit(0), source="stream", batch=0)
+    table.merge(c.limit(0), d, source="other stream", batch=0)
+    assert summary(table.current()) == EXPECTED
+
+
+def test_reopened_table_keeps_its_buckets(spark, scratch):
+    CurrentStateTable(spark, f"{scratch}/state", buckets=4).merge(cards(spark), deletions(spark))
+    table = CurrentStateTable(spark, f"{scratch}/state", buckets=8)
+    assert table.buckets == 4
+    table.merge(cards(spark).where("survey_cardid = 'a'"), deletions(spark).limit(0))
+    assert table.current().count() == len(EXPECTED)
+
+
+def test_buckets_are_rewritten_after_many_changes(spark, scratch):
+    table = CurrentStateTable(spark, f"{scratch}/state", buckets=1)
+    table.merge(cards(spark), deletions(spark))
+    for change in range(COMPACT_AFTER + 1):
+        row = [("a", 10 + change, t(20), t(21), f"change {change}")]
+        table.merge(spark.createDataFrame(row, CARD_SCHEMA), deletions(spark).limit(0))
+    assert summary(table.current()) == EXPECTED - {("a", 2, "a2")} | {("a", 10 + COMPACT_AFTER, f"change {COMPACT_AFTER}")}
+    assert table._versions() == {0: [COMPACT_AFTER + 1]}
+
+
 def test_streamed_table_survives_a_restart(spark, scratch):
     c, d = cards(spark), deletions(spark)
     feed = f"{scratch}/feed"
