@@ -1,6 +1,7 @@
-"""A persistent current-state table of cards, keyed by card GUID.
+"""Persistent tables of cards that take card loads and deletions batch by batch:
+the current state, and the history of every version.
 
-The table is split into hash buckets.  A merge appends the input's rows, one
+A table is split into hash buckets.  A merge appends the input's rows, one
 per card GUID, as a change to the buckets they fall in, so a small batch
 writes little.  A bucket that has gathered ``COMPACT_AFTER`` changes is
 rewritten whole by the next merge that touches it.  A log, appended after the
@@ -8,11 +9,14 @@ write, says which versions hold each bucket and which input batch each
 version came from: a batch that is in the log is never merged again, and a
 merge that died before its log entry is simply repeated.
 
-Every state row holds all card columns of the chosen (latest) version of a
+Every current-state row holds all card columns of the chosen (latest) version of a
 card plus ``__deleted_until``, the latest deletion time seen for that GUID.
 A deletion that arrives before its card is kept as a row with only the GUID
 and ``__deleted_until``.  The current cards are the rows with a card whose
 chosen version was changed after the latest deletion.
+
+The history keeps one row per card version, with its period, and one per
+deletion, so that loads and deletions may arrive in any order.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardspark.operators.current import CARD_KEY, latest_versions
+from cardspark.operators.history import card_events, non_empty, with_periods
 from cardspark.sinks.partitioned import read_if_exists
 
 DELETED = "__deleted_until"
@@ -30,8 +35,8 @@ COMPACT_AFTER = 8
 LOG_SCHEMA = "version bigint, bucket int, whole boolean, buckets int, source string, batch bigint"
 
 
-class CurrentStateTable:
-    """The table in folder ``path``.  ``buckets`` holds for a new table only;
+class CardTable:
+    """A table in folder ``path``.  ``buckets`` holds for a new table only;
     an existing one keeps the number it was made with."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
@@ -73,21 +78,24 @@ class CurrentStateTable:
         return self.spark.read.parquet(*paths) if paths else None
 
     # -- reading ---------------------------------------------------------
-    def state(self) -> DataFrame | None:
-        """All state rows (cards and pending deletions), one per card GUID."""
+    def rows(self) -> DataFrame | None:
+        """All rows of the table, changes combined."""
         held = self._versions()
         rows = self._read(held)
         if rows is None or all(len(versions) == 1 for versions in held.values()):
             return rows
-        return merge_state_rows(rows, [c for c in rows.columns if c != DELETED], [CARD_KEY])
+        return self.combine(rows.drop(BUCKET), [CARD_KEY])
 
-    def current(self) -> DataFrame | None:
-        """All card columns of every current card."""
-        state = self.state()
-        if state is None:
-            return None
-        alive = F.col("versionnumber").isNotNull() & ~F.coalesce(F.col(DELETED) >= F.col("modifiedon"), F.lit(False))
-        return state.where(alive).drop(DELETED)
+    # -- what a table keeps ------------------------------------------------
+    def incoming(self, cards: DataFrame, deletions: DataFrame) -> DataFrame:
+        """The table rows that card rows and deletion rows add."""
+        raise NotImplementedError
+
+    def combine(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows of several merges as those of one.  ``keys`` is the card GUID,
+        after any columns derived from it by which the rows are partitioned
+        already; those need no further shuffle."""
+        raise NotImplementedError
 
     # -- merging ---------------------------------------------------------
     def merge(self, cards: DataFrame, deletions: DataFrame, source: str | None = None, batch: int | None = None) -> None:
@@ -96,14 +104,12 @@ class CurrentStateTable:
         A stream names itself in ``source`` and numbers its batches, so that a
         replayed batch changes nothing.
 
-        The input is first reduced to the latest version and the latest
-        deletion per card GUID.  Its rows, with the present rows of buckets due
+        The new rows, with the present rows of buckets due
         to be rewritten, are then shuffled once, by bucket and a part of the
         bucket, so that the number of tasks follows the session's shuffle
         partitions and not the number of buckets."""
         if source is not None and self.has_merged(source, batch):
             return
-        columns = cards.columns
         keys = cards.select(CARD_KEY).union(deletions.select("cardidlookup"))
         touched = [r[0] for r in keys.select(self._bucket().alias(BUCKET)).distinct().collect()]
         if not touched:
@@ -111,20 +117,15 @@ class CurrentStateTable:
         held, version = self._versions(), self.next_version()
         whole = {b for b in touched if not 0 < len(held.get(b, [])) <= COMPACT_AFTER}
 
-        latest = latest_versions(cards).withColumn(DELETED, F.lit(None).cast("timestamp"))
-        marks = deletions.groupBy(F.col("cardidlookup").alias(CARD_KEY)).agg(F.max("deletedon").alias(DELETED))
-        tombstones = marks.select(
-            *[F.col(c) if c in (CARD_KEY, DELETED) else F.lit(None).cast(cards.schema[c].dataType).alias(c) for c in columns + [DELETED]]
-        )
-        rows = latest.unionByName(tombstones)
+        rows = self.incoming(cards, deletions)
         old = self._read({b: held[b] for b in whole if b in held})
         if old is not None:
-            rows = rows.unionByName(old.select(*columns, DELETED))
+            rows = rows.unionByName(old.drop(BUCKET), allowMissingColumns=True)
         parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // len(touched))
         part = F.pmod(F.hash(CARD_KEY), F.lit(parts))
         rows = rows.withColumn(BUCKET, self._bucket()).withColumn(PART, part).repartition(BUCKET, PART)
         (
-            merge_state_rows(rows, columns, [BUCKET, PART, CARD_KEY])
+            self.combine(rows, [BUCKET, PART, CARD_KEY])
             .drop(PART)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -135,17 +136,41 @@ class CurrentStateTable:
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
 
 
-def merge_state_rows(rows: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
-    """Combine state rows per card GUID: the latest card version (rows
-    without a card, pure deletions, rank last) with the latest deletion time
-    seen.  ``keys`` is the card GUID, after any columns derived from it by
-    which the rows are partitioned already; those need no further shuffle."""
-    group = Window.partitionBy(*keys)
-    order = group.orderBy(F.col("versionnumber").desc_nulls_last(), F.col("load_date_time").desc_nulls_last())
-    ranked = rows.select(
-        *columns,
-        F.max(DELETED).over(group).alias(DELETED),
-        *[k for k in keys if k != CARD_KEY],
-        F.row_number().over(order).alias("__rank"),
-    )
-    return ranked.where(F.col("__rank") == 1).drop("__rank")
+class CurrentStateTable(CardTable):
+    """The latest version of every card, with its latest deletion."""
+
+    def incoming(self, cards: DataFrame, deletions: DataFrame) -> DataFrame:
+        marks = deletions.groupBy(F.col("cardidlookup").alias(CARD_KEY)).agg(F.max("deletedon").alias(DELETED))
+        return latest_versions(cards).unionByName(marks, allowMissingColumns=True)
+
+    def combine(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The latest card version (rows without a card, pure deletions, rank
+        last) with the latest deletion time seen, per card GUID."""
+        group = Window.partitionBy(*keys)
+        order = group.orderBy(F.col("versionnumber").desc_nulls_last(), F.col("load_date_time").desc_nulls_last())
+        ranked = rows.withColumns({DELETED: F.max(DELETED).over(group), "__rank": F.row_number().over(order)})
+        return ranked.where(F.col("__rank") == 1).drop("__rank")
+
+    def current(self) -> DataFrame | None:
+        """All card columns of every current card."""
+        state = self.rows()
+        if state is None:
+            return None
+        alive = F.col("versionnumber").isNotNull() & ~F.coalesce(F.col(DELETED) >= F.col("modifiedon"), F.lit(False))
+        return state.where(alive).drop(DELETED)
+
+
+class CardHistoryTable(CardTable):
+    """Every version of every card with the period in which it was valid."""
+
+    def incoming(self, cards: DataFrame, deletions: DataFrame) -> DataFrame:
+        return card_events(cards, deletions)
+
+    def combine(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return with_periods(rows, keys)
+
+    def history(self) -> DataFrame | None:
+        """All card columns of every version that was ever valid, with
+        valid_from, valid_to and ended_by."""
+        rows = self.rows()
+        return None if rows is None else non_empty(rows)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardspark.plans import extract_jobs, profiles, reports
+from cardspark.plans import extract_jobs, history, profiles, reports
 from cardspark.streaming import queries as streams
 from tests.conftest import duck, row_bag
 
@@ -34,6 +34,8 @@ CASES = {
     "structure_survey_coverage": (profiles.structure_survey_coverage, profiles.STRUCTURE_SURVEY_COVERAGE_SQL),
     "card_current_state": (streams.card_current_state, streams.CARD_CURRENT_STATE_SQL),
     "stream_current_state": (streams.stream_current_state, streams.CARD_CURRENT_STATE_SQL),
+    "card_history": (history.card_history, history.CARD_HISTORY_SQL),
+    "collection_progress": (history.collection_progress, history.COLLECTION_PROGRESS_SQL),
     "cards_by_year_province": (reports.cards_by_year_province, reports.CARDS_BY_YEAR_PROVINCE_SQL),
     "units_by_dwelling_type": (reports.units_by_dwelling_type, reports.UNITS_BY_DWELLING_TYPE_SQL),
     "vacancy_rate_by_province_bedroom": (
