@@ -9,7 +9,8 @@ only those card columns from Parquet.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,18 +20,23 @@ from cardspark.operators.current import current_state
 from cardspark.operators.labels import Codebook, decode_codes, label_flags, load_codebook, recode_province
 from cardspark.operators.lookups import join_province, join_structure, province_lookup, structure_lookup
 from cardspark.session import allow_wide_codegen
-from cardspark.sources.tables import read_table
+from cardspark.sources.tables import read_catalog_table, read_table
 from cardspark.spec import extract_columns
 
 
 @dataclass
 class CardData:
-    """The tables of one data set, read lazily from a folder."""
+    """The tables of one data set, read lazily: those that ``catalog`` gives a
+    catalog name (with or without a database) from there, the others from the
+    folder ``base``."""
 
     spark: SparkSession
-    base: str
+    base: str = ""
+    catalog: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.catalog:
+            return read_catalog_table(self.spark, self.catalog[name])
         return read_table(self.spark, self.base, name)
 
     @property

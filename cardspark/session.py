@@ -8,12 +8,15 @@ here.
 
 from __future__ import annotations
 
+import io
 import os
 import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
 
+from cardspark.sources.files import open_storage
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error when none is set."""
@@ -30,16 +33,6 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/cardspark/{job}/{run or uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """A path Python file code can open: ``file:`` URIs become plain paths.
-    Shared cluster folders must be mounted on every executor."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -57,16 +50,20 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = local_path(job_dir(spark, "package"))
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, f"{os.path.basename(package)}.zip")
+    archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
-    context.addPyFile(archive)
+    folder = job_dir(spark, "package")
+    storage, path = open_storage(folder)
+    storage.create_dir(path, recursive=True)
+    name = f"{os.path.basename(package)}.zip"
+    with storage.open_output_stream(f"{path}/{name}") as file:
+        file.write(archive.getvalue())
+    context.addPyFile(f"{folder}/{name}")
     _SHIPPED.add(key)
 
 
