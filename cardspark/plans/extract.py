@@ -15,11 +15,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from cardspark.operators.audit import duplicate_audit
-from cardspark.operators.columns import drop_columns, project_rename, select_columns
+from cardspark.operators.columns import project_rename, select_columns
 from cardspark.operators.current import current_state
 from cardspark.operators.labels import Codebook, decode_codes, label_flags, load_codebook, recode_province
 from cardspark.operators.lookups import join_province, join_structure, province_lookup, structure_lookup
-from cardspark.session import allow_wide_codegen
 from cardspark.sources.tables import read_catalog_table, read_table
 from cardspark.spec import extract_columns
 
@@ -65,20 +64,11 @@ class CardData:
 
 def labelled_cards(card: DataFrame, option_labels: DataFrame, codebook: Codebook | None = None) -> DataFrame:
     """Projected cards with option codes decoded and flags labelled."""
-    allow_wide_codegen(card.sparkSession)
     cards = project_rename(card)
     cards = decode_codes(cards, option_labels, codebook=codebook)
     return label_flags(cards)
 
 
-def enrich(cards: DataFrame, structure: DataFrame, province_state: DataFrame) -> DataFrame:
-    """Join both lookups, recode the province id and drop the two GUIDs."""
-    cards = join_structure(cards, structure_lookup(structure))
-    cards = join_province(cards, province_lookup(province_state))
-    cards = recode_province(cards)
-    return drop_columns(cards)
-
-
 def extract(
     card: DataFrame,
     structure: DataFrame | None,

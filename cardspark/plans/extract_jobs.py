@@ -6,19 +6,18 @@ Each takes the session and the folder of a data set and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardspark.operators import audit as audit_ops
 from cardspark.operators.columns import drop_columns as drop_ops
 from cardspark.operators.columns import project_rename as project_ops
-from cardspark.operators.labels import decode_codes, label_flags, load_codebook, normalize_flags, recode_province
+from cardspark.operators.labels import decode_codes, label_flags, normalize_flags, recode_province
 from cardspark.operators.lookups import join_province as join_province_ops
 from cardspark.operators.lookups import join_structure as join_structure_ops
 from cardspark.operators.lookups import province_lookup as province_lookup_ops
 from cardspark.operators.lookups import structure_lookup as structure_lookup_ops
 from cardspark.functions.sql import ident
-from cardspark.plans.extract import CardData, data_extract
-from cardspark.spec import CODE_COLUMNS, FLAG_COLUMNS, SOURCE_TO_OUTPUT
+from cardspark.plans.extract import CardData
+from cardspark.spec import CODE_COLUMNS, FLAG_COLUMNS
 
 
 def card_entry_slice(spark: SparkSession, base: str) -> DataFrame:
@@ -142,11 +141,6 @@ def decode_workflow_status(spark: SparkSession, base: str) -> DataFrame:
     return decode_codes(cards, data.option_labels, bindings)
 
 
-def card_extract_frame(spark: SparkSession, base: str) -> DataFrame:
-    """The labelled 192-column extract of all card rows (not written)."""
-    return data_extract(CardData(spark, base))
-
-
 # Reference SQL of the single-step jobs, over the tables as views of their
 # own names.  Each states the job's result without the library's code, for
 # the tests to compare against.
@@ -243,6 +237,3 @@ FROM card c
 LEFT JOIN {ENGLISH_LABELS_SQL} l ON l.attribute = 'survey_dwellingtype' AND l.code = c.survey_dwellingtype
 LEFT JOIN province_state p ON lower(c.survey_provinceorstateid) = lower(p.province_guid)
 """
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SOURCE_TO_OUTPUT", "load_codebook"]

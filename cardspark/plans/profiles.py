@@ -1,5 +1,4 @@
-"""Profiles, audits and checks of the raw card tables, and the current
-state of cards."""
+"""Profiles, audits and checks of the raw card tables."""
 
 from __future__ import annotations
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from cardspark.functions.labels import flag_label, recoded_province_codes
 from cardspark.functions.text import normalize_text
 from cardspark.functions.time import LATE_AFTER_MICROS, lag_micros, utc_wall_clock, whole_days
-from cardspark.operators.checks import SCHEMA_PROBLEM_COLUMNS, codebook_problems, late_rows, quarantine, schema_problems
+from cardspark.operators.checks import SCHEMA_PROBLEM_COLUMNS, codebook_problems, schema_problems
 from cardspark.operators.columns import project_rename
 from cardspark.operators.current import CURRENT_CARDS_SQL, current_state
 from cardspark.operators.labels import ENGLISH, FRENCH, decode_codes, recode_province
@@ -24,14 +23,6 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def card_current_state(spark: SparkSession, base: str) -> DataFrame:
-    """Latest version of every card GUID, deleted cards removed."""
-    data = CardData(spark, base)
-    return current_state(data.card, data.card_deletions).select(
-        "survey_cardid", "versionnumber", "modifiedon", "load_date_time"
-    )
-
-
 def code_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Every raw value of every option-code column, its row count and its
     English label.  Values are unpivoted and counted map-side in one stage."""
@@ -284,17 +275,6 @@ def card_schema_check(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(schema_problems(card.schema), schema).select(*SCHEMA_PROBLEM_COLUMNS)
 
 
-def card_quarantine_frame(spark: SparkSession, base: str) -> DataFrame:
-    """Card rows that break a validation rule, one row per broken rule."""
-    data = CardData(spark, base)
-    return quarantine(data.card, data.structure, data.province_state)
-
-
-def late_card_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Card rows loaded more than 14 days after their last change."""
-    return late_rows(CardData(spark, base).card)
-
-
 def distinct_structures_approx(spark: SparkSession, base: str) -> DataFrame:
     """Rows and an estimate of distinct structures per survey year (HyperLogLog
     sketches, merged across tasks)."""

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardspark.functions.labels import recoded_province_codes
 from cardspark.operators.current import CURRENT_CARDS_SQL
 from cardspark.plans.extract import CardData, current_extract
 from cardspark.plans.extract_jobs import ENGLISH_LABELS_SQL, PROVINCE_CODE_CASE_SQL
@@ -348,10 +347,6 @@ def same_structure_rent_change(spark: SparkSession, base: str) -> DataFrame:
     return agg.withColumn("change_share", F.col("avg_rent") / F.col("avg_rent_prev") - 1.0)
 
 
-def recoded(col: str = "province_code") -> Column:
-    return F.col(col).isin(*recoded_province_codes())
-
-
 # Reference SQL of reports, over the tables as views of their own names: the
 # current cards with the dwelling-type label and the recoded province id.
 CURRENT_REPORT_ROWS_SQL = f"""

@@ -65,18 +65,3 @@ def ship_package(spark: SparkSession) -> None:
         file.write(archive.getvalue())
     context.addPyFile(f"{folder}/{name}")
     _SHIPPED.add(key)
-
-
-# Whole-stage code generation is off by default for rows of more than 100
-# fields; the extract's rows have 192, and without it every projection and
-# join of the extract runs several times slower.
-WIDE_ROW_FIELDS = 1000
-
-
-def allow_wide_codegen(spark: SparkSession, fields: int = WIDE_ROW_FIELDS) -> None:
-    """Raise ``spark.sql.codegen.maxFields`` to ``fields`` unless the session
-    already allows as many.  Methods too large to compile still fall back to
-    the interpreted path on their own."""
-    current = spark.conf.get("spark.sql.codegen.maxFields", "100")
-    if int(current) < fields:
-        spark.conf.set("spark.sql.codegen.maxFields", str(fields))
