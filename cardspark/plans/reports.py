@@ -318,9 +318,11 @@ def same_structure_rent_change(spark: SparkSession, base: str) -> DataFrame:
     Uses the kept card per structure and year; the province code is that of
     the later year.  The year pairs come from the few distinct survey years;
     the two years of a structure are paired by a join on structure and year,
-    one row per side, so no structure multiplies."""
+    one row per side, so no structure multiplies.  The narrow kept rows are
+    checkpointed, so that the cards are read once for all three uses."""
     rents = [r for _, _, _, r in BEDROOMS]
     kept = kept_structure_years(_current(spark, base), ["province_code", *rents])
+    kept = kept.select("structidlookup", "surveyyear", "province_code", *rents).checkpoint()
     years = kept.select("surveyyear").distinct()
     pairs = years.select("surveyyear", F.lag("surveyyear").over(Window.orderBy("surveyyear")).alias("prev_year"))
     now = kept.join(pairs.where(F.col("prev_year").isNotNull()), "surveyyear")

@@ -283,9 +283,6 @@ ROLE_TYPES: dict[str, tuple[str, ...]] = {
     "key": ("tinyint", "smallint", "int", "bigint", "string"),
 }
 
-SOURCE_TO_OUTPUT: dict[str, str] = {c.source: c.output for c in CARD_COLUMNS}
-OUTPUT_TO_SOURCE: dict[str, str] = {c.output: c.source for c in CARD_COLUMNS}
-
 
 def columns_with_role(role: str) -> tuple[ColumnSpec, ...]:
     return tuple(c for c in CARD_COLUMNS if c.role == role)
