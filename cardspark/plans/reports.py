@@ -343,8 +343,9 @@ def same_structure_rent_change(spark: SparkSession, base: str) -> DataFrame:
     )
     agg = rows.groupBy("surveyyear", "prev_year", "province_code", "bedroom").agg(
         _count().alias("n_structures"),
-        F.avg(F.col("rent_prev").cast("double")).alias("avg_rent_prev"),
-        F.avg(F.col("rent").cast("double")).alias("avg_rent"),
+        # Decimal sums are exact, so the averages do not depend on the order of rows.
+        (F.sum("rent_prev").cast("double") / _count()).alias("avg_rent_prev"),
+        (F.sum("rent").cast("double") / _count()).alias("avg_rent"),
     )
     return agg.withColumn("change_share", F.col("avg_rent") / F.col("avg_rent_prev") - 1.0)
 
@@ -563,8 +564,8 @@ WITH kept AS (
   UNION ALL SELECT surveyyear, prev_year, province_code, '4', b4, r4 FROM paired
 )
 SELECT surveyyear, prev_year, province_code, bedroom, count(*) AS n_structures,
-       avg(CAST(rent_prev AS DOUBLE)) AS avg_rent_prev, avg(CAST(rent AS DOUBLE)) AS avg_rent,
-       avg(CAST(rent AS DOUBLE)) / avg(CAST(rent_prev AS DOUBLE)) - 1.0 AS change_share
+       CAST(sum(rent_prev) AS DOUBLE) / count(*) AS avg_rent_prev, CAST(sum(rent) AS DOUBLE) / count(*) AS avg_rent,
+       CAST(sum(rent) AS DOUBLE) / CAST(sum(rent_prev) AS DOUBLE) - 1.0 AS change_share
 FROM rows
 WHERE rent > 0 AND rent_prev > 0
 GROUP BY surveyyear, prev_year, province_code, bedroom
