@@ -171,6 +171,66 @@ def test_build_decades(spark, folder, tables):
     assert bag(reports.build_decade_profile(spark, folder).collect()) == bag((*k, *v) for k, v in groups.items())
 
 
+def test_rent_mechanism_units(spark, folder, tables):
+    names = {name: source for source, name in zip(tables.columns, extract_jobs.project_rename(spark, folder).columns)}
+    counted = [
+        names[c]
+        for c in (
+            "q23_rentoperationalcots",
+            "q23_rentgearedtoincome",
+            "q23_rentsetagainstmarket",
+            "q23_rentfixedexternal",
+            "q23_otherrentmechanismnumb",
+            "q18_totutct",
+        )
+    ]
+    groups = defaultdict(list)
+    for c in tables.current():
+        groups[c["survey_sahsrsyear"], c["province_code"]].append([c[name] for name in counted])
+    want = []
+    for key, cards in groups.items():
+        answers = [[v for v in column if v is not None] for column in zip(*cards)]
+        want.append((*key, len(cards), *(sum(a) if a else None for a in answers)))
+    assert bag(reports.rent_mechanism_units(spark, folder).collect()) == bag(want)
+
+
+def test_lookup_summaries(spark, folder, tables):
+    structures = {r["structure_guid"] for r in tables.rows("SELECT structure_guid FROM structure")}
+    provinces = {r["g"]: r["name_en"] for r in tables.rows("SELECT lower(province_guid) AS g, name_en FROM province_state")}
+    code = PROVINCE_CODE_CASE_SQL.format(name="name_en", id="'none'")
+    recoded = {r["name_en"] for r in tables.rows(f"SELECT name_en FROM province_state WHERE {code} <> 'none'")}
+    assert len(recoded) == 13
+    years, misses = defaultdict(Counter), defaultdict(lambda: [0, 0])
+    for c in tables.cards:
+        structure, province = c["survey_structureid"], c["survey_provinceorstateid"]
+        name = provinces.get((province or "").lower())
+        years[c["survey_sahsrsyear"]].update(
+            rows=1,
+            no_structure=structure is None,
+            structure=structure in structures,
+            no_province=province is None,
+            province=name is not None,
+            recoded=name in recoded,
+        )
+        if name not in recoded:
+            misses[name][0] += 1
+            misses[name][1] += province is None
+    assert bag(profiles.lookup_match_summary(spark, folder).collect()) == bag((y, *n.values()) for y, n in years.items())
+    assert bag(profiles.province_recode_misses(spark, folder).collect()) == bag((k, *n) for k, n in misses.items())
+
+
+def test_owner_portfolios(spark, folder, tables):
+    cards = Counter(c["survey_structureid"] for c in tables.current())
+    owners = defaultdict(list)
+    for s in tables.rows("SELECT * FROM structure"):
+        owners[s["owner_guid"]].append((s["total_units"], cards[s["structure_guid"]]))
+    want = []
+    for owner, held in owners.items():
+        units = [u for u, _ in held if u is not None]
+        want.append((owner, len(held), sum(units) if units else None, sum(n for _, n in held)))
+    assert bag(profiles.owner_portfolio_summary(spark, folder).collect()) == bag(want)
+
+
 def test_quarantine_names_every_broken_rule(spark, folder, tables):
     structures = {r["structure_guid"] for r in tables.rows("SELECT structure_guid FROM structure")}
     provinces = {r["g"] for r in tables.rows("SELECT lower(province_guid) AS g FROM province_state")}
