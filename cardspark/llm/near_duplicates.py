@@ -141,14 +141,13 @@ def _links_between_groups(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values(["block", "node"], ignore_index=True)
     nodes, bits, group = frame["node"].tolist(), _matrix(frame["bits"]), frame["group"].to_numpy(copy=True)
     sets = [np.frombuffer(x, np.uint64) for x in frame["shingles"]]
-    band = int(frame["bucket"].iloc[0]) & BAND_MASK
+    bands, band = np.stack(frame["bands"].to_list()), int(frame["bucket"].iloc[0]) & BAND_MASK
     middle, links = int((frame["block"] == i).sum()), []
     for q in range(middle):
         other = np.arange(q + 1 if i == j else middle, len(nodes))
         other = other[group[other] != group[q]]
         # A pair is compared only in the first of the buckets that it shares.
-        shared = (bits[other, : (band + 1) * BAND_ROWS] == bits[q, : (band + 1) * BAND_ROWS]).reshape(-1, band + 1, BAND_ROWS)
-        other = other[shared.all(axis=2).argmax(axis=1) == band]
+        other = other[~(bands[other, :band] == bands[q, :band]).any(axis=1)]
         for o in other[_surviving(np.broadcast_to(bits[q], (len(other), bits.shape[1])), bits[other])].tolist():
             if group[o] != group[q] and _similar(sets[q], sets[o]):
                 links.append((nodes[q], nodes[o]))
@@ -231,7 +230,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .select("bucket", "node", "group", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
     spread = stored(spread, "near-duplicates")
-    compared = spread.join(bits, "node").join(_sets_of(spread.select("node"), texts), "node")
+    compared = spread.join(signed_firsts.select("node", "bits", "bands"), "node").join(_sets_of(spread.select("node"), texts), "node")
     more = compared.groupBy("bucket", "i", "j").applyInPandas(_links_between_groups, "a long, b long")
     links = links.union(stored(more, "near-duplicates"))
 
