@@ -30,6 +30,7 @@ _CREDENTIAL = re.compile(
     r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret|token|(?:api|access|private|auth)[ _-]?key)\b"""
     r"""["']?(?:\x20*[:=]+>?\x20*|\x20+(?:is|was)[:]?\x20+)["'`]?([^\s"'`]+)"""
 )
+_VALUE = re.compile(r"""(?a)[^\s"'`]*""")
 LEAST_ASSIGNED = 6  # characters of an assigned value
 LEAST_COST = 9.0  # a credential withstands 10^9 guesses or more
 
@@ -40,18 +41,25 @@ def secrets_in(text: str | None, least_cost: float = LEAST_COST) -> list[tuple[s
     """(kind, start, end, guess cost) of every secret, by start and kind.
 
     Places count characters, the end is exclusive.  Only values in a
-    credential context have a cost.  A credential that lies in an assignment
-    is reported once, as the assignment."""
+    credential context have a cost.  An assigned value with signs that end the
+    assignment early is also reported in full, as a credential.  A credential
+    that lies in an assignment or in such a value is not reported again."""
     found = []
     assigned = []
+    reach = 0
     for m in _PATTERNS["assign"].finditer(text or ""):
         if len(m[1]) >= LEAST_ASSIGNED:
             found.append(("assign", m.start(), m.end(), guess_cost(m[1])))
             assigned.append(m.span())
+            if m.end() > reach:
+                reach = _VALUE.match(text, m.end()).end()
+                if reach > m.end():
+                    found.append(("credential", m.start(1), reach, guess_cost(text[m.start(1):reach])))
+                    assigned.append((m.start(1), reach))
     for kind in ("access", "hex"):
         found += [(kind, *m.span(), None) for m in _PATTERNS[kind].finditer(text or "")]
     for m in _CREDENTIAL.finditer(text or ""):
-        if not any(start < m.end(1) and m.start(1) < end for start, end in assigned):
+        if not any(start <= m.start(1) and m.end(1) <= end for start, end in assigned):
             if (cost := guess_cost(m[1])) >= least_cost:
                 found.append(("credential", *m.span(1), cost))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
