@@ -10,16 +10,20 @@ from __future__ import annotations
 import re
 from math import log10
 
+from cardspark.llm.word_ranks import WORDS
+
 # Common parts of passwords, most common first.
 COMMON_WORDS = (
     "password 123456 qwerty welcome admin letmein monkey dragon master login hello freedom sunshine princess "
     "football baseball shadow superman batman trustno1 iloveyou starwars secret changeme default guest root test "
     "user system server oracle summer winter spring autumn love angel michael jordan thomas daniel soccer hockey "
     "killer pepper cookie ginger charlie computer internet example sample demo temp backup public private access "
-    "pass word key token none null true false required optional unknown your here value string text redacted hidden"
+    "pass word key token none null true false required optional unknown your here value string text redacted hidden "
+    "encoded encrypted decrypted generated hashed supplied provided expired invalid auto base64 url case sensitive plain"
 ).split()
-_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+# Three letters turn up in random text too often to be taken for a word.
+_RANKS = {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_WORDS + [w for w in WORDS if len(w) > 3]), 1)}
+_LONGEST_WORD = max(map(len, _RANKS))
 # Digits and signs that stand for letters.
 _LOOKALIKES = str.maketrans("0134578@$!", "oieastbasi")
 
@@ -36,14 +40,9 @@ SEGMENT = log10(2)  # each further segment doubles the guesses
 
 
 def brute_force(value: str) -> list[float]:
-    """The cost of each character by itself.  A small letter after another is
-    predictable, as in any readable word; signs have most alternatives."""
-    costs, before = [], ""
-    for c in value:
-        small = "a" <= c <= "z"
-        costs.append(0.5 if small and "a" <= before.lower() <= "z" else 1.0 if c.isalnum() else 1.5)
-        before = c
-    return costs
+    """The cost of each character by itself: the size of its alphabet, of 10
+    digits, 26 small or 26 capital letters, or 33 signs."""
+    return [log10(10 if c.isdecimal() else 26 if c.isalnum() else 33) for c in value]
 
 
 def _segments(value: str) -> dict[int, list[tuple[int, float]]]:
