@@ -42,8 +42,7 @@ GOALS = ("", "a")
 REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1  # costs; keeping a turn is free
 ROLES = {"u": "user", "a": "assistant"}
 EDITS = {"K": "keep", "R": "rerole", "D": "delete", "I": "insert"}
-PIECE_TURNS, PIECE_CHARS = 500, 4_000_000
-
+PIECE_TURNS, PIECE_CHARS = 500, 4_000_000  # a piece ends with the turn that passes either
 
 # A repair of one step: role before, role after, cost, letters of its edits.
 Repair = tuple[str, str, int, str]
@@ -151,6 +150,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repair the pieces of a partition.  Its first and last conversation may
     have more pieces in other partitions."""
 
+    repairs_of = lru_cache(5_000)(piece_repairs)  # most conversations have one of a few patterns
+
     def repaired() -> Iterator[tuple]:
         previous = None
         for (conv_id, first, turns), following in pairwise(chain(_cut(_rows(batches)), [(None, None, None)])):
@@ -159,7 +160,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield conv_id, first, whole, turns, [_as_repair(r) for r in found]
             previous = conv_id
 
-    yield from _batches(repaired(), _PIECE, 50)
+    yield from _batches(repaired(), _PIECE, 8)
 
 
 def _choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
