@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from cardspark.session import job_dir
 
 
-def stored(frame: DataFrame, job: str) -> DataFrame:
+def stored(frame: DataFrame, job: str, *folders: str) -> DataFrame:
     """``frame`` written to the shared checkpoint folder and read back.  This
     cuts its lineage, survives lost executors, and lets later steps read only
-    the columns that they need."""
+    the columns that they need, and only some values of the columns ``folders``."""
     path = job_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*folders).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
