@@ -16,6 +16,7 @@ a count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
@@ -94,17 +95,29 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, Words(texts, part.column(0).to_pylist())
 
 
+def _packed(bitmap: np.ndarray) -> bytes:
+    """A bitmap as it travels to tasks: small while it has few bits set."""
+    return zlib.compress(bitmap, 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
 def _scan(shard: DataFrame, known: np.ndarray, recent: np.ndarray, with_words: bool) -> DataFrame:
     """Count the phrases of a shard that are due, by key."""
-    maps = shard.sparkSession.sparkContext.broadcast((known, recent))
+    maps = shard.sparkSession.sparkContext.broadcast((_packed(known), _packed(recent)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, recent = map(_unpacked, maps.value)
         for _, words in _words(batches):
-            due = [keys if length == 1 and with_words else keys[now] for length, _, keys, now in words.phrases(*maps.value)]
+            due = [keys if length == 1 and with_words else keys[now] for length, _, keys, now in words.phrases(known, recent)]
             keys, n = np.unique(np.concatenate(due), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    return shard.select("lang", "text").mapInArrow(counted, "key long, n long")
+    counts = stored(shard.select("lang", "text").mapInArrow(counted, "key long, n long"), "phrases")
+    maps.destroy()
+    return counts
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -122,15 +135,16 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
 def _spell(docs: DataFrame, known: np.ndarray) -> DataFrame:
     """Count the known phrases by their words.  The empty phrase of length 0
     counts all words."""
-    maps = docs.sparkSession.sparkContext.broadcast(known)
+    packed = docs.sparkSession.sparkContext.broadcast(_packed(known))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(packed.value)
         for part, words in _words(batches):
             langs = np.array(part.column(0).to_pylist(), object)
             of_word = np.repeat(np.arange(len(langs)), words.counts)
             rows = [(langs, [b""] * len(langs), np.zeros(len(langs), int), words.counts)]
-            for length, at, keys, _ in words.phrases(maps.value, maps.value):
-                hit = _has(maps.value, keys)
+            for length, at, keys, _ in words.phrases(known, known):
+                hit = _has(known, keys)
                 _, first, n = np.unique(keys[hit], return_index=True, return_counts=True)
                 first = at[hit][first]
                 rows.append((langs[of_word[first]], words.spelled(first, length), np.full(len(first), length), n))
@@ -157,7 +171,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SH
             recent = reduce(np.bitwise_or, maps[-shards:])
         if turn >= shards and not recent.any():
             break
-        scans.append(stored(_scan(dealt.where(F.col("shard") == turn % shards), known, recent, turn < shards), "phrases"))
+        scans.append(_scan(dealt.where(F.col("shard") == turn % shards), known, recent, turn < shards))
         # Any row of scans covers each shard once, so nothing is counted twice.
         tallies = reduce(DataFrame.union, scans[-shards:]).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         fresh = tallies.select("key")
