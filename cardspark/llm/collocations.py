@@ -36,6 +36,7 @@ LEAST_COUNT = 100
 SHARDS = 3
 MAP_BITS = 1 << 26
 UNKNOWN = "und"
+PARTS = 64  # of a language's phrases, ranked by themselves first
 
 _BITMAP = 32_768  # bits of one of Spark's bitmaps
 _SPACE, _BREAK = 1, 2
@@ -213,9 +214,13 @@ def collocations(docs: DataFrame, most: int, least: int = LEAST_COUNT) -> DataFr
         "score", F.expr("(1000 * cast(a as decimal(18)) * cast(n as decimal(16))) div (cast(l as decimal(18)) * cast(r as decimal(18)))")
     )
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("x"))
-    return weakest.select("lang", "phrase", "a", "x.l", "x.r", "n", "x.score").withColumn(
-        "rank", F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)").cast("long")
-    ).where(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    rows = weakest.select("lang", "phrase", "a", "x.l", "x.r", "n", "x.score").withColumn("part", F.xxhash64("phrase") % PARTS)
+    # The best of each part first, so that no task ranks all phrases of a language.
+    for group in ("lang, part", "lang"):
+        rows = rows.withColumn(
+            "rank", F.expr(f"row_number() over (partition by {group} order by score desc, a desc, phrase)").cast("long")
+        ).where(F.col("rank") <= most)
+    return rows.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
