@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardspark.operators.audit import duplicate_audit
+from cardspark.operators.checks import require_card_schema
 from cardspark.operators.columns import project_rename, select_columns
 from cardspark.operators.current import current_state
 from cardspark.operators.labels import Codebook, decode_codes, label_flags, load_codebook, recode_province
@@ -80,7 +82,9 @@ def extract(
     """The labelled, enriched 192-column extract of ``card``, one row per card
     row.  ``carry`` names dropped projected columns (such as the card GUID
     ``cardidlookup``) to keep after the 192.  Without a structure table, the
-    columns that come from it are left out."""
+    columns that come from it are left out.  A card table with schema problems is
+    an error."""
+    require_card_schema(card)
     if codebook is None:
         codebook = load_codebook(option_labels)
     cards = labelled_cards(card, option_labels, codebook)
@@ -114,3 +118,8 @@ def current_extract(data: CardData, with_structure: bool = True) -> DataFrame:
         carry=("cardidlookup",),
     )
     return ext.withColumnRenamed("cardidlookup", "survey_cardid")
+
+
+def statistical_province(provinceid: str = "provinceid") -> Column:
+    """The two-digit province code of an extract row, null for cards without one."""
+    return F.when(F.col(provinceid).rlike("^[0-9]{2}$"), F.col(provinceid))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardspark.functions.sql import ident, text
 from cardspark.operators.raking import raking_weights
-from cardspark.plans.extract import CardData, current_extract
+from cardspark.plans.extract import CardData, current_extract, statistical_province
 from cardspark.plans.reports import kept_structure_years
 
 COMPLETE = "Complete data"
@@ -36,8 +36,7 @@ def nonresponse_weights(spark: SparkSession, base: str) -> DataFrame:
     """A weight for every current card with complete data, so that each survey
     year's weighted totals by province and dwelling type match all its cards."""
     cards = current_extract(CardData(spark, base), with_structure=False)
-    province = F.when(F.col("provinceid").rlike("^[0-9]{2}$"), F.col("provinceid"))
-    cards = cards.select("survey_cardid", "surveyyear", province.alias("province"), "dweltype", "auto_status")
+    cards = cards.select("survey_cardid", "surveyyear", statistical_province().alias("province"), "dweltype", "auto_status")
     weighted = raking_weights(cards, "surveyyear", ["province", "dweltype"], F.col("auto_status") == COMPLETE)
     return weighted.select("survey_cardid", "surveyyear", "weight")
 

@@ -5,12 +5,13 @@ consumed, and returns its result table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardspark.operators.current import CURRENT_CARDS_SQL
 from cardspark.operators.state_table import CurrentStateTable
 from cardspark.plans.extract import CardData
 from cardspark.session import job_dir
-from cardspark.streaming import jobs
+from cardspark.streaming import alerts, jobs
 from cardspark.streaming.sources import table_stream
 
 
@@ -70,6 +71,25 @@ def stream_current_state(spark: SparkSession, base: str) -> DataFrame:
     return current_summary(table)
 
 
+def stuck_card_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Cards that stayed in one unfinished status for 60 days, as far as the
+    loads present tell."""
+    out, data = job_dir(spark, "stuck_card_alerts"), CardData(spark, base)
+    deletions = table_stream(spark, base, "card_deletions.parquet")
+
+    def run() -> None:
+        clock = alerts.open_clock(spark, f"{out}/clock")
+        jobs.run_rows(alerts.stuck_cards(_cards(spark, base), deletions, data.option_labels, clock), out)
+
+    run()
+    loads = data.card.select("load_date_time").union(data.card_deletions.select("load_date_time"))
+    last = loads.agg(F.max("load_date_time")).first()[0]
+    if last is not None:
+        alerts.set_clock(spark, f"{out}/clock", last)
+        run()
+    return jobs.read_rows(spark, out).where(F.col("alert_at") <= F.lit(last))
+
+
 def current_summary(table: CurrentStateTable) -> DataFrame:
     current = table.current()
     return current.select("survey_cardid", "versionnumber", "modifiedon", "load_date_time")
