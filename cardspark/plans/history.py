@@ -79,6 +79,45 @@ def collection_progress(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def completion_curve(spark: SparkSession, base: str) -> DataFrame:
+    """The share of cards completed within so many days of their creation, per
+    survey year.
+
+    Cards that are still open, or were deleted open, count for as long as they
+    were observed and not beyond: on each day, the share still open shrinks by
+    the completions among the cards observed at least that long."""
+    data = CardData(spark, base)
+    loaded = data.card.select(
+        "survey_cardid", "versionnumber", "modifiedon", "load_date_time", "createdon", "survey_sahsrsyear", "survey_autostatus"
+    )
+    cards = loaded.groupBy("survey_cardid").agg(
+        F.min("createdon").alias("start"),
+        F.max_by(F.col("survey_sahsrsyear").cast("int"), F.struct("versionnumber", "load_date_time")).alias("surveyyear"),
+    )
+    versions = decode_codes(card_periods(loaded, data.card_deletions), data.option_labels, {"survey_autostatus": "survey_autostatus"})
+    versions = versions.select("survey_cardid", "versionnumber", "valid_from", "valid_to", "survey_autostatus").checkpoint()
+    last = versions.agg(F.max("valid_from")).first()[0]
+    ends = versions.groupBy("survey_cardid").agg(
+        F.min(F.when(F.col("survey_autostatus") == COMPLETE, F.col("valid_from"))).alias("completed"),
+        F.coalesce(F.max_by("valid_to", "versionnumber"), F.lit(last)).alias("observed"),
+    )
+    seconds = F.unix_micros(F.coalesce("completed", "observed")) - F.unix_micros("start")
+    days = F.greatest(F.floor(seconds / 86_400_000_000), F.lit(0)).cast("int")
+    counts = (
+        ends.join(cards, "survey_cardid")
+        .groupBy("surveyyear", days.alias("days"))
+        .agg(F.count("*").alias("n"), F.count("completed").alias("n_completed"))
+    )
+    longer = Window.partitionBy("surveyyear").orderBy(F.col("days").desc())
+    so_far = Window.partitionBy("surveyyear").orderBy("days")
+    return (
+        counts.withColumn("n_at_risk", F.sum("n").over(longer))
+        .where("n_completed > 0")
+        .withColumn("share_completed", 1 - F.product(1 - F.col("n_completed") / F.col("n_at_risk")).over(so_far))
+        .select("surveyyear", "days", "n_at_risk", "n_completed", "share_completed")
+    )
+
+
 # Each version's end by comparing it with every other version and deletion.
 CARD_PERIODS_SQL = """
 SELECT * FROM (
