@@ -3,8 +3,12 @@
 Every run of ``SPAN`` words is hashed under several masks; each mask ignores
 some places of the run, so a replaced word in such a place changes nothing.
 Benchmark items and documents are joined on these hashes.  Around each hit the
-two word sequences are laid side by side, and the longest stretch in which at
-least four of five words agree counts when it is long enough.
+two word sequences are laid side by side, and the best stretch counts when it is
+long enough: one in which more than four words agree for each that differs.
+
+Shorter items must be repeated word for word.  They are joined on a hash of the
+whole item; those of fewer than ``SHORTEST`` words, which turn up in any text,
+only with documents that say nothing else.
 
 Words are letters, digits and signs outside ASCII; case and punctuation do not
 count.
@@ -12,7 +16,7 @@ count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,7 @@ from cardspark.sources.tables import read_table
 
 MASKS = ("1101110101", "1110010111", "1011101011")
 SPAN = len(MASKS[0])
+SHORTEST = 5  # words of an item that is looked for within documents
 LEAST_WORDS = 12  # aligned words of a leak; a shorter item must agree whole
 MISMATCH = 4  # a differing word outweighs four that agree
 MOST_FILTERED = 2_000_000  # benchmark hashes up to which documents are filtered before the join
@@ -35,15 +40,15 @@ _TO_WORDS = bytes(
 )
 
 
-def seed_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every run of ``SPAN`` words, under every mask."""
-    n = len(words) - SPAN + 1
-    if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    factors = np.multiply.accumulate(np.full(SPAN, MULTIPLIER))
-    terms = [words[j:j + n] * factors[j] for j in range(SPAN)]
-    seeds = [mixed(sum((t for t, used in zip(terms, mask) if used == "1"), np.uint64(k + 1))) for k, mask in enumerate(MASKS)]
-    return np.tile(np.arange(n), len(MASKS)), np.concatenate(seeds)
+def seed_hashes(words: np.ndarray, masks: Iterable[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every mask: its length, the starts of all runs of so many words, and
+    the hashes of the words that it does not ignore."""
+    for k, mask in enumerate(masks):
+        n = max(len(words) - len(mask) + 1, 0)
+        factors = np.multiply.accumulate(np.full(len(mask), MULTIPLIER))
+        used = [words[j:j + n] * factors[j] for j, c in enumerate(mask) if c == "1"]
+        salt = k if len(mask) == SPAN else len(MASKS) + len(mask)
+        yield len(mask), np.arange(n), mixed(sum(used, np.full(n, salt + 1, np.uint64)))
 
 
 def seed_filter(seeds: np.ndarray) -> np.ndarray:
@@ -61,23 +66,30 @@ def passes(seeds: np.ndarray, table: np.ndarray) -> np.ndarray:
     return at[table[seeds[at] >> np.uint64(64 - len(table).bit_length() + 1)]]
 
 
-def seeded(frame: DataFrame, table: np.ndarray | None = None) -> DataFrame:
+def seeded(frame: DataFrame, lengths: Iterable[int], table: np.ndarray | None = None, whole: bool = False) -> DataFrame:
     """Rows (id, text in lower case) with at least one seed: id, words (their hashes), and
-    starts and seeds as arrays, only those that ``table`` may hold."""
+    starts and seeds as arrays, only those that ``table`` may hold.
+
+    Besides the masks, runs of the given shorter ``lengths`` are seeds: all of
+    them, or with ``whole`` only those that are a whole text."""
+    masks = [*MASKS, *("1" * n for n in sorted(lengths))]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch):
                 hashes, counts = word_hashes([t.translate(_TO_WORDS) for t in texts])
-                # Runs across two texts are dropped below.
                 ends = np.cumsum(counts)
-                at, seeds = seed_hashes(hashes)
-                if table is not None:
-                    near = passes(seeds, table)
-                    at, seeds = at[near], seeds[near]
-                row = np.searchsorted(ends, at, side="right")
-                inside = at + SPAN <= ends[row]
-                at, seeds, row = at[inside], seeds[inside], row[inside]
+                found = []
+                for length, at, seeds in seed_hashes(hashes, masks):
+                    if table is not None:
+                        at = passes(seeds, table)
+                        seeds = seeds[at]
+                    row = np.searchsorted(ends, at, side="right")
+                    inside = at + length <= ends[row]  # not across two texts
+                    if length < SPAN and (whole or length < SHORTEST):
+                        inside &= counts[row] == length
+                    found.append((at[inside], seeds[inside], row[inside]))
+                at, seeds, row = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(row, kind="stable")
                 rows, firsts = np.unique(row[order], return_index=True)
                 out = {"id": part.column(0).take(pa.array(rows)).to_pylist(), "words": [], "starts": [], "seeds": []}
@@ -124,10 +136,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``items`` item_id and text.  Returns one row
     per document and item: doc_id, item_id, first_word (place in the document,
     from 0), n_words (length of the stretch) and n_same (words that agree).
-    Texts of fewer than ``SPAN`` words, null and empty ones among them, match
-    nothing.  Repeated rows are reported once, rows without an id under null.
+    Null texts and those without words match nothing.  Repeated rows are reported once, rows without an id under null.
     """
-    tests = seeded(items.select(F.col("item_id").cast("long"), F.lower("text")))
+    tests = seeded(items.select(F.col("item_id").cast("long"), F.lower("text")), range(1, SPAN), whole=True)
     tests = stored(tests.select(F.col("id").alias("item"), F.col("words").alias("item_words"), "starts", "seeds"), "benchmark-leaks")
     test_seeds = tests.select("item", "item_words", F.explode(F.arrays_zip("starts", "seeds")).alias("s")).select(
         "item", "item_words", F.col("s.starts").alias("item_start"), F.col("s.seeds").alias("seed")
@@ -135,7 +146,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = test_seeds.select("seed").distinct().limit(MOST_FILTERED + 1).toPandas()["seed"].to_numpy(np.int64)
     table = seed_filter(known.view(np.uint64)) if len(known) <= MOST_FILTERED else None
 
-    near = seeded(docs.select(F.col("doc_id").cast("long"), F.lower("text")), table)
+    n_words = (F.octet_length("item_words") / 8).cast("int").alias("n")
+    short = [r["n"] for r in tests.select(n_words).where(F.col("n") < SPAN).distinct().collect()]
+    near = seeded(docs.select(F.col("doc_id").cast("long"), F.lower("text")), short, table)
     near = stored(near.withColumn("row", F.xxhash64("id", "words")), "benchmark-leaks")
     hits = (
         near.select("row", F.explode(F.arrays_zip("starts", "seeds")).alias("s"))

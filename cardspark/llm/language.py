@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from cardspark.llm.sampling import held_out
 from cardspark.sources.tables import read_table
 
-SAMPLE_CHARS = 120_000  # of sample text, all languages together
-SAMPLE_DOCS = 80  # per language
-ALPHABET = 64  # the most frequent letters of the samples; others are one
+SAMPLE_CHARS = 30_000  # of sample text for each language
+SAMPLE_DOCS = 80  # for each language, in equal shares
+ALPHABET = 64  # numbers of letters; the most frequent have their own, others share one with a few
 SEGMENT = 256  # phrases end here at the latest, in every language
 PIECE_CHARS = 2_000_000
 UNKNOWN = "und"
@@ -116,30 +116,37 @@ def fit_languages(samples: dict[str, str]) -> LanguageModel:
     lower = {name: text.lower() for name, text in sorted(samples.items())}
     frequent = Counter(c for text in lower.values() for c in text if c.isalpha()).most_common(ALPHABET - 2)
     numbers = {c: i for i, (c, _) in enumerate(frequent, 2)}
-    letters = np.array([numbers.get(chr(i).lower(), 1) if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint8)
+    letters = np.array(
+        [numbers.get(chr(i).lower(), i % (ALPHABET - 1) + 1) if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint8
+    )
     parsers = [_parser(letters[np.frombuffer(t.encode("utf-32-le"), np.uint32)]) for t in lower.values()]
     return LanguageModel(letters, list(lower), parsers, [float(np.log2(len(t) + 2)) for t in lower.values()])
 
 
 def language_samples(docs: DataFrame) -> dict[str, str]:
     """Sample text per language from documents outside the held-out fifth: the
-    ``SAMPLE_DOCS`` documents with the least id hashes, cut to equal shares of
-    ``SAMPLE_CHARS``."""
+    ``SAMPLE_DOCS`` documents with the least id hashes, cut to what it takes to
+    fill ``SAMPLE_CHARS``."""
     known = docs.where(~held_out("doc_id") & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & (F.length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     chosen = (
-        known.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS // SAMPLE_DOCS).alias("text"))
+        known.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
         .withColumn("at", F.row_number().over(order))
         .where(F.col("at") <= SAMPLE_DOCS)
     )
-    rows = chosen.groupBy("lang").agg(F.array_join(F.collect_list("text"), "\n").alias("text")).collect()
-    return {r["lang"]: r["text"][: SAMPLE_CHARS // len(rows)] for r in rows}
+    # Short documents leave their share to the others, so the shares grow until the sample is full.
+    texts = chosen.groupBy("lang").agg(F.collect_list("text").alias("texts")).withColumn(
+        "share", F.expr(f"""aggregate(array_sort(transform(texts, x -> length(x))), named_struct('left', {SAMPLE_CHARS}L, 'texts', size(texts), 'share', 0L),
+            (s, n) -> named_struct('left', s.left - least(n, s.left div s.texts), 'texts', s.texts - 1, 'share', s.left div s.texts), s -> s.share)""")
+    )
+    rows = texts.select("lang", F.expr("array_join(transform(texts, x -> substring(x, 1, int(share))), '\n')").alias("text")).collect()
+    return {r["lang"]: r["text"] for r in rows}
 
 
 def language_of(text: Column | str, model: LanguageModel) -> Column:
     """The language of a text: a struct of lang_pred and score.  A null text
     and one without letters are ``und``, with score 0."""
-    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by SAMPLE_CHARS
+    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by SAMPLE_CHARS for each language
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -58,8 +58,13 @@ def secrets_in(text: str | None, least_cost: float = LEAST_COST) -> list[tuple[s
                     assigned.append((m.start(1), reach))
     for kind in ("access", "hex"):
         found += [(kind, *m.span(), None) for m in _PATTERNS[kind].finditer(text or "")]
+    # Both lists are in order, so one walk along them finds what lies within an assignment.
+    passed, covered = 0, 0
     for m in _CREDENTIAL.finditer(text or ""):
-        if not any(start <= m.start(1) and m.end(1) <= end for start, end in assigned):
+        while passed < len(assigned) and assigned[passed][0] <= m.start(1):
+            covered = max(covered, assigned[passed][1])
+            passed += 1
+        if m.end(1) > covered:
             if (cost := guess_cost(m[1])) >= least_cost:
                 found.append(("credential", *m.span(1), cost))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
