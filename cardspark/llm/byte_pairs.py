@@ -92,12 +92,15 @@ def _block(rows: pa.RecordBatch, texts: list[bytes], kinds: np.ndarray, parts: i
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """Encode the words of some parts, each distinct word once."""
+    """Encode the words of some parts, one part after the other, each distinct
+    word once."""
     encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    known: dict[bytes, list[int]] = {}
+    part, known = None, {}
     for batch in batches:
         out = []
         for row in batch.to_pylist():
+            if row["part"] != part:  # no later row has words of the last part
+                part, known = row["part"], {}
             sizes, ids, at, words = [], [], 0, zstandard.decompress(row["words"])
             for size in _unpacked(row["sizes"]).tolist():
                 word = words[at:at + size]
@@ -143,7 +146,8 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     spark = docs.sparkSession
     kinds = spark.sparkContext.broadcast(character_kinds())
     shared = spark.sparkContext.broadcast(ranks)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Parts grow with the corpus, so that the distinct words of one fit in a task.
+    parts = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +171,7 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     names=["block", "doc_ids", "n_words", "slots"],
                 )
 
-    asked = texts.mapInArrow(words, _WORDS).repartition(parts, "part")
+    asked = texts.mapInArrow(words, _WORDS).repartition(parts // 2, "part").sortWithinPartitions("part")
     encoded = asked.mapInArrow(lambda batches: _encode_words(batches, shared.value), _CODES)
     return (
         texts.mapInArrow(blocks, _BLOCKS)

@@ -139,10 +139,10 @@ def fingerprint_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     printed = stored(texts.mapInArrow(_fingerprints, "node long, print long"), "fingerprints")
     known = printed.where("node is not null")
     firsts = stored(known.groupBy("print").agg(F.min("node").alias("node")), "fingerprints")
-    # A repeated id joins the fingerprints of its texts.
-    repeats = known.join(firsts.withColumnRenamed("node", "first"), "print").groupBy("node").agg(
-        F.min("first").alias("a"), F.max("first").alias("b"), F.collect_set("first").alias("all")
-    ).where("a < b").select("a", F.explode("all").alias("b"))
+    # An id that repeats with different texts links their fingerprints.
+    classes = known.join(firsts.withColumnRenamed("node", "first"), "print").select("node", "first")
+    least = classes.groupBy("node").agg(F.min("first").alias("a"))
+    repeats = classes.join(least, "node").where("first > a").select("a", F.col("first").alias("b"))
     links = stored(close_links(firsts).union(repeats), "fingerprints")
     groups = linked_components(links, "a", "b").withColumnRenamed("component", "linked")
     labelled = firsts.join(groups, "node", "left").select("print", F.coalesce("linked", "node").alias("component"))

@@ -232,9 +232,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spread = stored(spread, "near-duplicates")
     compared = spread.join(signed_firsts.select("node", "bits", "bands"), "node").join(_sets_of(spread.select("node"), texts), "node")
     more = compared.groupBy("bucket", "i", "j").applyInPandas(_links_between_groups, "a long, b long")
-    links = links.union(stored(more, "near-duplicates"))
-
-    groups = linked_components(links.union(copies.where("node <> first")), "a", "b")
+    # An id that repeats with different texts links their classes.  Other copies
+    # take no part in the search for groups, however many there are.
+    least = copies.groupBy("node").agg(F.min("first").alias("a"))
+    repeats = copies.join(least, "node").where("first > a").select("a", F.col("first").alias("b"))
+    links = links.union(stored(more, "near-duplicates")).union(repeats)
+
+    of_class = linked_components(links, "a", "b").withColumnRenamed("node", "first")
+    groups = copies.join(of_class, "first", "left").groupBy("node").agg(F.min(F.coalesce("component", "first")).alias("component"))
     return (
         signed.select("node", "n_shingles")
         .join(groups, "node", "left")

@@ -8,7 +8,8 @@ remain (Cauchy-Schwarz).  Vectors whose bound is under the query's k-th best
 score so far are skipped; the others are scored exactly on integers.
 
 The longest vectors are searched first, and each query takes its k-th best
-score from there to all other blocks.
+score from there to the other blocks.  Queries are only sent to blocks whose
+longest vector could still reach that score.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ QUERY_ROWS = 1024
 SAMPLE_ROWS = 10_000  # vectors that the rotation is fitted on; it affects speed only
 FIRST = 0.25  # share of the rotated components summed before the check
 
-_BLOCK = "block long, ids binary, vectors binary"
+_BLOCK = "block long, longest double, ids binary, vectors binary"
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -66,24 +67,35 @@ def _blocks(vectors: DataFrame, size: int, rows: int) -> DataFrame:
                 for i in range(0, len(own), rows):
                     part = own.iloc[i:i + rows]
                     yield pd.DataFrame({
-                        "block": [block], "ids": [part["vec_id"].to_numpy(np.int64).tobytes()],
+                        "block": [block], "longest": [np.sqrt(part["length"].max())], "ids": [part["vec_id"].to_numpy(np.int64).tobytes()],
                         "vectors": [_matrix(part["vector"], size).tobytes()],
                     })
 
-    return vectors.select("block", "vec_id", "vector").mapInPandas(pack, _BLOCK)
+    return vectors.select("block", "vec_id", "vector", "length").mapInPandas(pack, _BLOCK)
 
 
-def _query_blocks(queries: DataFrame, size: int) -> DataFrame:
-    """Queries (block, vec_id, vector, least) packed by block."""
+def blocks_in_reach(lengths: np.ndarray, least: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """Places of the blocks whose ``longest`` vector can reach the ``least``
+    score of some query, given the queries' lengths."""
+    bar = np.full(len(least), -np.inf)
+    np.divide(least - 1e-6, lengths * (1 + 1e-6), out=bar, where=lengths > 0)
+    return np.flatnonzero(longest >= bar.min())
+
+
+def _query_blocks(queries: DataFrame, size: int, blocks: np.ndarray, longest: np.ndarray) -> DataFrame:
+    """Queries (block, vec_id, vector, length, least) packed by block, once for
+    each vector block that they have to search."""
 
     def pack(own: pd.DataFrame) -> pd.DataFrame:
+        reach = blocks[blocks_in_reach(np.sqrt(own["length"].to_numpy(float)), own["least"].to_numpy(float), longest)]
         return pd.DataFrame({
-            "asked": own["block"].iloc[:1], "query_ids": [own["vec_id"].to_numpy(np.int64).tobytes()],
+            "searched": [reach], "query_ids": [own["vec_id"].to_numpy(np.int64).tobytes()],
             "queries": [_matrix(own["vector"], size).tobytes()], "least": [own["least"].to_numpy(float).tobytes()],
         })
 
-    queries = queries.select("block", "vec_id", "vector", "least")
-    return queries.groupBy("block").applyInPandas(pack, "asked long, query_ids binary, queries binary, least binary")
+    queries = queries.select("block", "vec_id", "vector", "length", "least")
+    packed = queries.groupBy("block").applyInPandas(pack, "searched array<long>, query_ids binary, queries binary, least binary")
+    return packed.select(F.explode("searched").alias("block"), "query_ids", "queries", "least")
 
 
 def best_in_block(
@@ -167,16 +179,20 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     query_blocks = -(-queries // QUERY_ROWS)
     asked = known.where("is_query").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
 
-    def search(asked: DataFrame, blocks: DataFrame) -> DataFrame:
-        # Every block of queries meets every block of vectors, as keys of a join.
-        spread = blocks.select("ids", "vectors", F.explode(F.expr(f"sequence(0L, {query_blocks - 1}L)")).alias("asked"))
-        return _search(_query_blocks(asked, size).join(spread, "asked"), rotation, size, k)
+    # One number for each block; the first block has the longest vectors.
+    sizes = sorted(blocks.groupBy("block").agg(F.max("longest")).collect())
+    numbers, longest = np.array([r[0] for r in sizes]), np.array([r[1] for r in sizes])
+
+    def search(asked: DataFrame, chosen: slice) -> DataFrame:
+        # Tasks of a given number: these rows are few but take long.
+        tasks = min(len(numbers[chosen]), int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
+        queries = _query_blocks(asked, size, numbers[chosen], longest[chosen]).repartition(tasks, "block")
+        return _search(queries.join(blocks.drop("longest").repartition(tasks, "block"), "block"), rotation, size, k)
 
-    longest = blocks.agg(F.min("block")).first()[0]
-    first = stored(search(asked.withColumn("least", F.lit(float("-inf"))), blocks.where(F.col("block") == longest)), "inner-products")
+    first = stored(search(asked.withColumn("least", F.lit(float("-inf"))), slice(0, 1)), "inner-products")
     least = _ranked(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
     asked = asked.join(least, "vec_id", "left").fillna(float("-inf"), ["least"])
-    found = first.union(search(asked, blocks.where(F.col("block") != longest)))
+    found = first.union(search(asked, slice(1, None)))
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardspark.llm.storage import stored
+from cardspark.session import ship_package
 from cardspark.sources.files import open_storage
 
 GZIP = 31  # zlib's window setting for the gzip format
@@ -75,6 +76,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     the others refer to it.  Null html counts as empty.  Pages without an id
     are stored whole.  Returns the archives' paths as column archive.
     """
+    ship_package(pages.sparkSession)
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     repeated = pages.groupBy("digest").agg(F.max("page_id").alias("largest"), F.count("*").alias("n")).where("n > 1")
@@ -155,6 +157,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     index beside each (``.index``, a JSON object per line).  Returns the index
     of all records: archive, offset, length, record_id and record_type.
     """
+    ship_package(archives.sparkSession)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = open_storage(folder)
@@ -197,6 +200,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     (of the full page), record_type, refers_to and payload (null for a page that
     is stored under another id).  A payload that does not match its digest is
     an error."""
+    ship_package(index.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, source = None, None
