@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from cardspark.functions.time import utc_wall_clock
 from cardspark.operators.history import card_periods
 from cardspark.operators.labels import decode_codes
-from cardspark.operators.state_table import CardHistoryTable
 from cardspark.plans.extract import CardData
 from cardspark.plans.surveys import COMPLETE
 from cardspark.session import job_dir
+from cardspark.sinks.loads import CardLoads
 
 
 def card_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each card and when it was valid, so that the survey can
-    be reported as of any past moment.  The job merges the card loads and
-    deletions into a history table that holds all card columns."""
+    be reported as of any past moment.  The job adds the card loads and deletions
+    to the record of loads, from which the periods follow; ``card_periods`` gives
+    all card columns with them."""
     data = CardData(spark, base)
-    table = CardHistoryTable(spark, job_dir(spark, "card_history"))
-    table.merge(data.card, data.card_deletions)
-    return table.history().select("survey_cardid", "versionnumber", "valid_from", "valid_to", "ended_by")
+    loads = CardLoads(spark, job_dir(spark, "card_history"))
+    loads.add_cards(data.card, "tables", 0)
+    loads.add_deletions(data.card_deletions, "tables", 0)
+    return card_periods(loads.card, loads.card_deletions).select("survey_cardid", "versionnumber", "valid_from", "valid_to", "ended_by")
 
 
 def collection_progress(spark: SparkSession, base: str) -> DataFrame:

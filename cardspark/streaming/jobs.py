@@ -3,14 +3,15 @@
 Every job checkpoints its progress, so a stopped query restarted with the
 same checkpoint folder neither loses nor repeats rows:
 
-- running aggregates keep their counts in Spark's state store and emit
-  changed keys each batch (update mode) into a table partitioned by batch
-  id; a replayed batch overwrites its own partition, and readers take the
-  latest row per key;
+- running aggregates keep their counts in Spark's state store.  Counts of few
+  keys replace the result table's rows with each batch.  Those of many keys
+  emit only changed keys (update mode) into a table partitioned by batch id; a
+  replayed batch overwrites its own partition, and readers take the latest row
+  per key;
 - row outputs use the Parquet file sink, whose commit log makes each batch's
   files visible exactly once;
-- the current-state table is merged batch by batch and logs the stream's
-  checkpoint folder and batch id (see ``CurrentStateTable``).
+- card loads and deletions that feed the current cards are recorded batch by
+  batch (see ``CardLoads``); a replayed batch replaces itself.
 
 ``run_*`` functions run a query until the input available now is consumed;
 a long-running deployment would use a processing-time trigger instead.
@@ -26,9 +27,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardspark.functions.time import LATE_AFTER_MICROS, lag_micros, utc_day_start
 from cardspark.operators.checks import late_rows, quarantine
-from cardspark.operators.state_table import CurrentStateTable
 from cardspark.plans.extract import CardData, extract
-from cardspark.sinks.partitioned import read_partitioned
+from cardspark.sinks.loads import CardLoads
+from cardspark.sinks.partitioned import read_partitioned, write_partitioned
 from cardspark.spec import extract_columns
 
 BATCH = "__batch"
@@ -65,14 +66,18 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # -- running counts -------------------------------------------------------
 def run_counts_by_year(cards: DataFrame, out: str) -> None:
+    """Card rows by survey year and status; each batch brings the rows of the
+    result table up to date, year by year."""
     counts = cards.groupBy(
         F.col("survey_sahsrsyear").alias("surveyyear"), F.col("survey_autostatus").alias("auto_status_code")
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    _await(counts.writeStream.outputMode("update").foreachBatch(batch_partitions(f"{out}/updates")), f"{out}/checkpoint")
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_partitioned(df, f"{out}/counts"))
+    _await(writer, f"{out}/checkpoint")
 
 
 def read_counts_by_year(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(f"{out}/updates"), ["surveyyear", "auto_status_code"])
+    counts = spark.read.parquet(f"{out}/counts")
+    return counts.select(F.col("surveyyear").cast("int"), "auto_status_code", "n_rows")
 
 
 def run_duplicate_card_numbers(cards: DataFrame, out: str) -> None:
@@ -138,29 +143,13 @@ def read_rows(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows")
 
 
-# -- current state ------------------------------------------------------------
-def load_events(cards: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Card loads and deletions as one stream, so that one query and one
-    checkpoint cover both."""
-    card_side = cards.withColumn("__deletedon", F.lit(None).cast("timestamp")).withColumn("__kind", F.lit("card"))
-    delete_side = deletions.select(
-        F.col("cardidlookup").alias("survey_cardid"), F.col("deletedon").alias("__deletedon"), F.lit("delete").alias("__kind")
-    )
-    return card_side.unionByName(delete_side, allowMissingColumns=True)
-
-
-def run_current_state(cards: DataFrame, deletions: DataFrame, table: CurrentStateTable, checkpoint: str) -> None:
-    card_columns = cards.columns
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        loaded = batch.where(F.col("__kind") == "card").select(*card_columns)
-        deleted = batch.where(F.col("__kind") == "delete").select(
-            F.col("survey_cardid").alias("cardidlookup"), F.col("__deletedon").alias("deletedon")
-        )
-        table.merge(loaded, deleted, source=checkpoint, batch=batch_id)
-
-    _await(load_events(cards, deletions).writeStream.foreachBatch(merge), checkpoint)
-
-
 def read_extract_stream(spark: SparkSession, out: str) -> DataFrame:
     return read_partitioned(spark, f"{out}/rows", extract_columns())
+
+
+# -- current state ------------------------------------------------------------
+def run_loads(cards: DataFrame, deletions: DataFrame, loads: CardLoads, checkpoint: str, source: str = "stream") -> None:
+    """Record both streams.  ``source`` names them for as long as they keep
+    their checkpoints."""
+    _await(cards.writeStream.foreachBatch(lambda df, batch: loads.add_cards(df, source, batch)), f"{checkpoint}/cards")
+    _await(deletions.writeStream.foreachBatch(lambda df, batch: loads.add_deletions(df, source, batch)), f"{checkpoint}/deletions")

@@ -7,10 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardspark.operators.current import CURRENT_CARDS_SQL
-from cardspark.operators.state_table import CurrentStateTable
+from cardspark.operators.current import CURRENT_CARDS_SQL, current_state
 from cardspark.plans.extract import CardData
 from cardspark.session import job_dir
+from cardspark.sinks.loads import CardLoads
 from cardspark.streaming import alerts, jobs
 from cardspark.streaming.sources import table_stream
 
@@ -63,12 +63,11 @@ def card_extract_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_current_state(spark: SparkSession, base: str) -> DataFrame:
-    """The current-state table maintained from the card and deletion streams."""
+    """The current cards, kept up to date from the card and deletion streams."""
     out = job_dir(spark, "stream_current_state")
-    table = CurrentStateTable(spark, f"{out}/table")
-    deletions = table_stream(spark, base, "card_deletions.parquet")
-    jobs.run_current_state(_cards(spark, base), deletions, table, f"{out}/checkpoint")
-    return current_summary(table)
+    loads = CardLoads(spark, f"{out}/loads")
+    jobs.run_loads(_cards(spark, base), table_stream(spark, base, "card_deletions.parquet"), loads, f"{out}/checkpoint")
+    return current_summary(loads)
 
 
 def stuck_card_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -90,19 +89,20 @@ def stuck_card_alerts(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_rows(spark, out).where(F.col("alert_at") <= F.lit(last))
 
 
-def current_summary(table: CurrentStateTable) -> DataFrame:
-    current = table.current()
+def current_summary(loads: CardLoads) -> DataFrame:
+    """The chosen version of every current card."""
+    current = current_state(loads.card, loads.card_deletions)
     return current.select("survey_cardid", "versionnumber", "modifiedon", "load_date_time")
 
 
 def card_current_state(spark: SparkSession, base: str) -> DataFrame:
-    """Card loads and deletions merged into a persistent current-state table,
-    one latest row per surviving card GUID."""
-    out = job_dir(spark, "card_current_state")
+    """Card loads and deletions added to the record of loads, and the latest
+    row of every surviving card GUID in it."""
     data = CardData(spark, base)
-    table = CurrentStateTable(spark, f"{out}/table")
-    table.merge(data.card, data.card_deletions)
-    return current_summary(table)
+    loads = CardLoads(spark, job_dir(spark, "card_current_state"))
+    loads.add_cards(data.card, "tables", 0)
+    loads.add_deletions(data.card_deletions, "tables", 0)
+    return current_summary(loads)
 
 
 # Reference SQL of the current-state summary, for the tests.

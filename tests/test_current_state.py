@@ -1,5 +1,5 @@
-"""Current state of cards: the lazy plan, the persistent table and the
-streamed table agree, and merging is idempotent and batch-order free."""
+"""Current state of cards: the tables as they are, their record batch by batch and
+the streamed record agree, whatever the order and repetition of batches."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardspark.operators.current import current_state
-from cardspark.operators.state_table import COMPACT_AFTER, CurrentStateTable
-from cardspark.streaming.jobs import run_current_state
+from cardspark.sinks.loads import CardLoads
+from cardspark.streaming.jobs import read_counts_by_year, run_counts_by_year, run_loads
 from cardspark.streaming.sources import table_stream
+from tests.conftest import row_bag
 
 CARD_SCHEMA = "survey_cardid string, versionnumber bigint, modifiedon timestamp, load_date_time timestamp, note string"
 DELETION_SCHEMA = "cardidlookup string, deletedon timestamp, load_date_time timestamp"
@@ -57,61 +59,64 @@ def test_current_state_rules(spark):
     assert summary(current_state(cards(spark), deletions(spark))) == EXPECTED
 
 
-def test_table_merge_is_idempotent(spark, scratch):
-    table = CurrentStateTable(spark, f"{scratch}/state", buckets=4)
-    table.merge(cards(spark), deletions(spark), source="loads", batch=0)
-    assert summary(table.current()) == EXPECTED
-    assert table.next_version() == 1
-    table.merge(cards(spark), deletions(spark), source="loads", batch=0)
-    assert table.next_version() == 1
-    assert summary(table.current()) == EXPECTED
-    table.merge(cards(spark), deletions(spark))
-    assert summary(table.current()) == EXPECTED
-    assert set(table.current().columns) == set(cards(spark).columns)
+def current(loads):
+    return current_state(loads.card, loads.card_deletions)
 
 
-def test_table_merge_in_load_ordered_batches(spark, scratch):
-    table = CurrentStateTable(spark, f"{scratch}/state", buckets=4)
-    c, d = cards(spark), deletions(spark)
-    for lo, hi in [(0, 3), (3, 7), (7, 40)]:
-        window = (F.col("load_date_time") >= F.lit(t(lo) if lo else t(1) - dt.timedelta(days=1))) & (
-            F.col("load_date_time") < F.lit(t(hi) if hi < 32 else dt.datetime(2030, 1, 1))
-        )
-        table.merge(c.where(window), d.where(window))
-    assert summary(table.current()) == EXPECTED
+def test_a_repeated_batch_changes_nothing(spark, scratch):
+    loads = CardLoads(spark, f"{scratch}/loads")
+    for _ in range(2):
+        loads.add_cards(cards(spark), "crm", 0)
+        loads.add_deletions(deletions(spark), "crm", 0)
+        assert loads.card.count() == cards(spark).count()
+        assert summary(current(loads)) == EXPECTED
+    loads.add_cards(cards(spark), "crm", 1)  # the same rows loaded anew
+    assert summary(current(loads)) == EXPECTED
+    assert current(loads).columns == cards(spark).columns
 
 
-def test_batches_of_different_sources_are_all_merged(spark, scratch):
-    table = CurrentStateTable(spark, f"{scratch}/state", buckets=4)
+@pytest.mark.parametrize("order", [1, -1])
+def test_batches_may_come_in_any_order(spark, scratch, order):
+    loads = CardLoads(spark, f"{scratch}/loads")
     c, d = cards(spark), deletions(spark)
-    table.merge(c.where("survey_cardid = 'a'"), d.limit(0))
-    table.merge(c.where("survey_cardid != 'a'"), d.limit(0), source="stream", batch=0)
-    table.merge(c.limit(0), d, source="other stream", batch=0)
-    assert summary(table.current()) == EXPECTED
+    for batch, (lo, hi) in enumerate([(1, 3), (3, 7), (7, 28)][::order]):
+        window = (F.col("load_date_time") >= F.lit(t(lo))) & (F.col("load_date_time") < F.lit(t(hi)))
+        loads.add_cards(c.where(window), "crm", batch)
+        loads.add_deletions(d.where(window), "crm", batch)
+    assert summary(current(loads)) == EXPECTED
+
+
+def test_batches_of_different_sources_all_count(spark, scratch):
+    loads = CardLoads(spark, f"{scratch}/loads")
+    loads.add_cards(cards(spark).where("survey_cardid = 'a'"), "crm", 0)
+    loads.add_cards(cards(spark).where("survey_cardid != 'a'"), "stream", 0)
+    assert summary(current(loads)) == EXPECTED | {("c", 1, "c1")}  # no deletions have arrived yet
+    loads.add_deletions(deletions(spark), "stream", 0)
+    assert summary(current(loads)) == EXPECTED
 
 
-def test_reopened_table_keeps_its_buckets(spark, scratch):
-    CurrentStateTable(spark, f"{scratch}/state", buckets=4).merge(cards(spark), deletions(spark))
-    table = CurrentStateTable(spark, f"{scratch}/state", buckets=8)
-    assert table.buckets == 4
-    table.merge(cards(spark).where("survey_cardid = 'a'"), deletions(spark).limit(0))
-    assert table.current().count() == len(EXPECTED)
+def test_empty_loads_give_no_cards(spark, scratch):
+    loads = CardLoads(spark, f"{scratch}/loads")
+    loads.add_cards(cards(spark).limit(0), "crm", 0)
+    loads.add_deletions(deletions(spark).limit(0), "crm", 0)
+    assert current(loads).count() == 0
 
 
-def test_buckets_are_rewritten_after_many_changes(spark, scratch):
-    table = CurrentStateTable(spark, f"{scratch}/state", buckets=1)
-    table.merge(cards(spark), deletions(spark))
-    for change in range(COMPACT_AFTER + 1):
-        row = [("a", 10 + change, t(20), t(21), f"change {change}")]
-        table.merge(spark.createDataFrame(row, CARD_SCHEMA), deletions(spark).limit(0))
-    assert summary(table.current()) == EXPECTED - {("a", 2, "a2")} | {("a", 10 + COMPACT_AFTER, f"change {COMPACT_AFTER}")}
-    assert table._versions() == {0: [COMPACT_AFTER + 1]}
+def test_counts_by_year_are_updated_in_place(spark, scratch):
+    schema = "survey_sahsrsyear int, survey_autostatus int"
+    for i, rows in enumerate([[(2023, 1), (2024, 1), (None, None)], [(2024, 1), (2024, 2), (None, None)]]):
+        _add_files(spark.createDataFrame(rows, schema), f"{scratch}/stage-{i}", f"{scratch}/feed", str(i))
+        run_counts_by_year(table_stream(spark, f"{scratch}/feed", "*.parquet"), f"{scratch}/out")
+    expected = [(2023, 1, 1), (2024, 1, 2), (2024, 2, 1), (None, None, 2)]
+    assert row_bag(read_counts_by_year(spark, f"{scratch}/out").collect()) == row_bag(expected)
+    # The table itself holds each key once.
+    assert spark.read.parquet(f"{scratch}/out/counts").count() == len(expected)
 
 
-def test_streamed_table_survives_a_restart(spark, scratch):
+def test_streamed_loads_survive_a_restart(spark, scratch):
     c, d = cards(spark), deletions(spark)
     feed = f"{scratch}/feed"
-    table = CurrentStateTable(spark, f"{scratch}/state", buckets=4)
+    loads = CardLoads(spark, f"{scratch}/loads")
     checkpoint = f"{scratch}/checkpoint"
 
     def deliver(stage: str, loaded):
@@ -119,10 +124,10 @@ def test_streamed_table_survives_a_restart(spark, scratch):
         _add_files(d.where(loaded), f"{scratch}/{stage}-deletions", f"{feed}/deletions", stage)
 
     def run():
-        run_current_state(
+        run_loads(
             table_stream(spark, f"{feed}/cards", "*.parquet", max_files_per_trigger=1),
             table_stream(spark, f"{feed}/deletions", "*.parquet", max_files_per_trigger=1),
-            table,
+            loads,
             checkpoint,
         )
 
@@ -130,10 +135,10 @@ def test_streamed_table_survives_a_restart(spark, scratch):
     # same checkpoint, sees only the files that arrived since
     deliver("early", F.col("load_date_time") < F.lit(t(5)))
     run()
-    assert summary(table.current()) == {("a", 2, "a2"), ("b", 5, "b-early"), ("c", 1, "c1"), ("e", 1, "e1")}
+    assert summary(current(loads)) == {("a", 2, "a2"), ("b", 5, "b-early"), ("c", 1, "c1"), ("e", 1, "e1")}
     deliver("late", F.col("load_date_time") >= F.lit(t(5)))
     run()
-    assert summary(table.current()) == EXPECTED
+    assert summary(current(loads)) == EXPECTED
 
 
 def _add_files(df, stage: str, target: str, prefix: str) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cardspark.operators.current import current_state
 from cardspark.operators.history import card_periods
-from cardspark.operators.state_table import CardHistoryTable
 from cardspark.plans.extract import CardData
+from cardspark.sinks.loads import CardLoads
 
 CARD_SCHEMA = "survey_cardid string, versionnumber bigint, modifiedon timestamp, load_date_time timestamp"
 
@@ -57,15 +57,13 @@ def test_periods_follow_replacements_and_deletions(spark):
 
 
 @pytest.mark.parametrize("step", [1, -1])
-def test_history_table_takes_loads_in_any_order(spark, scratch, step):
-    table = CardHistoryTable(spark, f"{scratch}/history", buckets=2)
+def test_history_takes_loads_in_any_order(spark, scratch, step):
+    loads = CardLoads(spark, f"{scratch}/loads")
     cards, deletions = CARDS[::step], DELETIONS[::step]
     for i in range(3):
-        table.merge(
-            spark.createDataFrame(cards[i * 4:i * 4 + 4], CARD_SCHEMA),
-            spark.createDataFrame(deletions[i * 2:i * 2 + 2], "cardidlookup string, deletedon timestamp"),
-        )
-    assert periods(table.history()) == EXPECTED
+        loads.add_cards(spark.createDataFrame(cards[i * 4:i * 4 + 4], CARD_SCHEMA), "crm", i)
+        loads.add_deletions(spark.createDataFrame(deletions[i * 2:i * 2 + 2], "cardidlookup string, deletedon timestamp"), "crm", i)
+    assert periods(card_periods(loads.card, loads.card_deletions)) == EXPECTED
 
 
 @pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
