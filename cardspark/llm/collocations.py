@@ -7,9 +7,11 @@ both phrases that lack its last or its first word have reached the threshold,
 and it is counted until every shard has been scanned once since.  So lengths
 are counted side by side, and no phrase is counted that cannot be frequent.
 
-Scans need to know which phrases have reached the threshold.  They get that as
-a bitmap of fixed size over hashed phrases, whatever the number of phrases.  Two
-phrases on one bit only mean that some phrase is counted in vain.  A last scan
+Most of what a scan counts is rare, so counts travel packed: a task lists the
+hashed slots of its phrases in order, and only the distances between them are
+written.  Scans need to know which phrases have reached the threshold.  They get
+that as a bitmap of fixed size, whatever the number of phrases.  Two phrases on
+one slot or bit only mean that some phrase is counted in vain.  A last scan
 spells the frequent phrases and counts them by their words, so no hash decides
 a count.
 """
@@ -19,10 +21,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -34,6 +37,7 @@ from cardspark.sources.tables import read_table
 MOST_WORDS = 5
 LEAST_COUNT = 100
 SHARDS = 3
+RANGE_BITS = 22  # of the 32 bits of a slot; a tally holds one range of slots at a time
 MAP_BITS = 1 << 26
 UNKNOWN = "und"
 PARTS = 64  # of a language's phrases, ranked by themselves first
@@ -105,20 +109,61 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), np.uint8)
 
 
-def _scan(shard: DataFrame, known: np.ndarray, recent: np.ndarray, with_words: bool) -> DataFrame:
-    """Count the phrases of a shard that are due, by key."""
+def packed_slots(keys: np.ndarray, most: int) -> Iterator[tuple[int, bytes]]:
+    """The slots of phrases by range, each slot up to ``most`` times."""
+    slots = np.sort(keys.astype(np.uint32))
+    keep = np.ones(len(slots), bool)
+    keep[most:] = slots[most:] != slots[:-most]
+    slots = slots[keep]
+    ranges, places = slots >> np.uint32(RANGE_BITS), slots & np.uint32((1 << RANGE_BITS) - 1)
+    firsts = np.flatnonzero(np.diff(ranges, prepend=ranges[:1] + np.uint32(1)))
+    gaps = np.diff(places, prepend=np.uint32(0))
+    gaps[firsts] = places[firsts]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for first, end in zip(firsts, np.append(firsts[1:], len(slots))):
+        # Bytes of equal weight side by side: the higher ones are nearly all zero.
+        yield int(ranges[first]), compress(gaps[first:end].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def full_slots(rows: Iterator[tuple[int, bytes]], least: int) -> Iterator[np.ndarray]:
+    """The slots listed at least ``least`` times, from packed ranges in order."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    tally = np.zeros(1 << RANGE_BITS, np.int64)
+    for number, parts in groupby(rows, lambda row: row[0]):
+        tally[:] = 0
+        for _, packed in parts:
+            gaps = np.ascontiguousarray(np.frombuffer(decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+            np.add.at(tally, np.cumsum(gaps, dtype=np.int64), 1)
+        yield (number << RANGE_BITS) + np.flatnonzero(tally >= least)
+
+
+def _scan(shard: DataFrame, known: np.ndarray, recent: np.ndarray, with_words: bool, least: int) -> DataFrame:
+    """The phrases of a shard that are due, as packed slots."""
     maps = shard.sparkSession.sparkContext.broadcast((_packed(known), _packed(recent)))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, recent = map(_unpacked, maps.value)
         for _, words in _words(batches):
             due = [keys if length == 1 and with_words else keys[now] for length, _, keys, now in words.phrases(known, recent)]
-            keys, n = np.unique(np.concatenate(due), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+            rows = list(packed_slots(np.concatenate(due), least))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r for r, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())], names=["range", "slots"]
+            )
 
-    counts = stored(shard.select("lang", "text").mapInArrow(counted, "key long, n long"), "phrases")
+    slots = stored(shard.select("lang", "text").mapInArrow(listed, "range int, slots binary"), "phrases")
     maps.destroy()
-    return counts
+    return slots
+
+
+def _reached(scans: list[DataFrame], least: int) -> DataFrame:
+    """The slots that reach the threshold over some scans."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        for slots in full_slots(rows, least):
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64())], names=["key"])
+
+    return reduce(DataFrame.union, scans).repartition("range").sortWithinPartitions("range").mapInArrow(summed, "key long")
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -166,20 +211,15 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SH
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string").alias("text"))
     dealt = stored(rows.withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int")), "phrases", "shard")
     known, recent = np.zeros((2, MAP_BITS // 8), np.uint8)
-    scans, reached, maps = [], [], []
+    scans, maps = [], []
     for turn in count():
         if maps:
             recent = reduce(np.bitwise_or, maps[-shards:])
         if turn >= shards and not recent.any():
             break
-        scans.append(_scan(dealt.where(F.col("shard") == turn % shards), known, recent, turn < shards))
+        scans.append(_scan(dealt.where(F.col("shard") == turn % shards), known, recent, turn < shards, least))
         # Any row of scans covers each shard once, so nothing is counted twice.
-        tallies = reduce(DataFrame.union, scans[-shards:]).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        fresh = tallies.select("key")
-        if reached:
-            fresh = fresh.join(reduce(DataFrame.union, reached), "key", "left_anti")
-        reached.append(stored(fresh, "phrases"))
-        maps.append(_bitmap(reached[-1]))
+        maps.append(_bitmap(_reached(scans[-shards:], least)) & ~known)
         known = known | maps[-1]
     return _spell(dealt, known).where((F.col("n") >= least) | (F.col("length") == 0))
 
