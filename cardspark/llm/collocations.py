@@ -128,13 +128,15 @@ def packed_slots(keys: np.ndarray, most: int) -> Iterator[tuple[int, bytes]]:
 def full_slots(rows: Iterator[tuple[int, bytes]], least: int) -> Iterator[np.ndarray]:
     """The slots listed at least ``least`` times, from packed ranges in order."""
     decompress = zstandard.ZstdDecompressor().decompress
-    tally = np.zeros(1 << RANGE_BITS, np.int64)
     for number, parts in groupby(rows, lambda row: row[0]):
-        tally[:] = 0
+        # Fresh zeros take memory only where they are touched.
+        tally, full = np.zeros(1 << RANGE_BITS, np.uint32), []
         for _, packed in parts:
             gaps = np.ascontiguousarray(np.frombuffer(decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
-            np.add.at(tally, np.cumsum(gaps, dtype=np.int64), 1)
-        yield (number << RANGE_BITS) + np.flatnonzero(tally >= least)
+            places = np.cumsum(gaps, dtype=np.int64)
+            np.add.at(tally, places, np.uint32(1))
+            full.append(places[tally[places] >= least])
+        yield (number << RANGE_BITS) + np.unique(np.concatenate(full))
 
 
 def _scan(shard: DataFrame, known: np.ndarray, recent: np.ndarray, with_words: bool, least: int) -> DataFrame:
