@@ -9,7 +9,7 @@ are counted side by side, and no phrase is counted that cannot be frequent.
 
 Most of what a scan counts is rare, so counts travel packed: a task lists the
 hashed slots of its phrases in order, and only the distances between them are
-written.  Scans need to know which phrases have reached the threshold.  They get
+written.  The lists of a scan are merged once, and later scans add to the sum.  Scans need to know which phrases have reached the threshold.  They get
 that as a bitmap of fixed size, whatever the number of phrases.  Two phrases on
 one slot or bit only mean that some phrase is counted in vain.  A last scan
 spells the frequent phrases and counts them by their words, so no hash decides
@@ -21,7 +21,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -109,63 +109,79 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), np.uint8)
 
 
-def packed_slots(keys: np.ndarray, most: int) -> Iterator[tuple[int, bytes]]:
-    """The slots of phrases by range, each slot up to ``most`` times."""
+def _pack(places: np.ndarray, counts: np.ndarray) -> bytes:
+    """Distinct places in order and their counts, compressed."""
+    both = np.concatenate((np.diff(places, prepend=0), counts)).astype("<u4")
+    # Bytes of equal weight side by side: the higher ones are nearly all zero.
+    return zstandard.compress(both.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    gaps, counts = np.ascontiguousarray(planes.T).view("<u4").reshape(2, -1)
+    return np.cumsum(gaps, dtype=np.int64), counts
+
+
+def packed_slots(keys: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """How often each slot occurs among phrases, by range of slots."""
     slots = np.sort(keys.astype(np.uint32))
-    keep = np.ones(len(slots), bool)
-    keep[most:] = slots[most:] != slots[:-most]
-    slots = slots[keep]
-    ranges, places = slots >> np.uint32(RANGE_BITS), slots & np.uint32((1 << RANGE_BITS) - 1)
-    firsts = np.flatnonzero(np.diff(ranges, prepend=ranges[:1] + np.uint32(1)))
-    gaps = np.diff(places, prepend=np.uint32(0))
-    gaps[firsts] = places[firsts]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for first, end in zip(firsts, np.append(firsts[1:], len(slots))):
-        # Bytes of equal weight side by side: the higher ones are nearly all zero.
-        yield int(ranges[first]), compress(gaps[first:end].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def full_slots(rows: Iterator[tuple[int, bytes]], least: int) -> Iterator[np.ndarray]:
-    """The slots listed at least ``least`` times, from packed ranges in order."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    for number, parts in groupby(rows, lambda row: row[0]):
-        # Fresh zeros take memory only where they are touched.
-        tally, full = np.zeros(1 << RANGE_BITS, np.uint32), []
-        for _, packed in parts:
-            gaps = np.ascontiguousarray(np.frombuffer(decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
-            places = np.cumsum(gaps, dtype=np.int64)
-            np.add.at(tally, places, np.uint32(1))
-            full.append(places[tally[places] >= least])
-        yield (number << RANGE_BITS) + np.unique(np.concatenate(full))
-
-
-def _scan(shard: DataFrame, known: np.ndarray, recent: np.ndarray, with_words: bool, least: int) -> DataFrame:
-    """The phrases of a shard that are due, as packed slots."""
+    firsts = np.flatnonzero(np.concatenate((np.ones(min(len(slots), 1), bool), slots[1:] != slots[:-1])))
+    counts, slots = np.diff(firsts, append=len(slots)), slots[firsts].astype(np.int64)
+    ranges, places = slots >> RANGE_BITS, slots & ((1 << RANGE_BITS) - 1)
+    starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+    for first, end in zip(starts, np.append(starts[1:], len(slots))):
+        yield int(ranges[first]), _pack(places[first:end], counts[first:end])
+
+
+def merged_slots(rows: Iterator[tuple[int, bool, bytes]], least: int) -> Iterator[tuple[int, bytes | None, np.ndarray]]:
+    """Add up packed slots, given in order of range and, within one, the new
+    before the earlier ones.  Gives for each range the sum of the new ones, with
+    counts up to ``least``, and the slots that reach ``least`` over all."""
+    tally = np.zeros(1 << RANGE_BITS, np.uint32)
+    for number, of_range in groupby(rows, lambda row: row[0]):
+        met, merged = np.empty(0, np.int64), None
+        for earlier, parts in groupby(of_range, lambda row: row[1]):
+            fresh = [met]
+            for _, _, packed in parts:
+                places, counts = _unpack(packed)
+                fresh.append(places[tally[places] == 0])
+                tally[places] += counts
+            met = np.sort(np.concatenate(fresh))
+            if not earlier:
+                merged = _pack(met, np.minimum(tally[met], least))
+        full = met[tally[met] >= least]
+        tally[met] = 0
+        yield number, merged, (number << RANGE_BITS) + full
+
+
+def _scan(shard: DataFrame, earlier: list[DataFrame], known: np.ndarray, recent: np.ndarray, with_words: bool, least: int) -> DataFrame:
+    """Count the phrases of a shard that are due: by range, their packed slots
+    and the slots that reach the threshold together with earlier scans."""
     maps = shard.sparkSession.sparkContext.broadcast((_packed(known), _packed(recent)))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, recent = map(_unpacked, maps.value)
         for _, words in _words(batches):
             due = [keys if length == 1 and with_words else keys[now] for length, _, keys, now in words.phrases(known, recent)]
-            rows = list(packed_slots(np.concatenate(due), least))
+            rows = list(packed_slots(np.concatenate(due)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r for r, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())], names=["range", "slots"]
             )
 
-    slots = stored(shard.select("lang", "text").mapInArrow(listed, "range int, slots binary"), "phrases")
-    maps.destroy()
-    return slots
-
-
-def _reached(scans: list[DataFrame], least: int) -> DataFrame:
-    """The slots that reach the threshold over some scans."""
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-        for slots in full_slots(rows, least):
-            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64())], names=["key"])
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for number, slots, full in merged_slots(rows, least):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number], pa.int32()), pa.array([slots], pa.binary()), pa.array([full], pa.list_(pa.int64()))],
+                names=["range", "slots", "full"],
+            )
 
-    return reduce(DataFrame.union, scans).repartition("range").sortWithinPartitions("range").mapInArrow(summed, "key long")
+    new = shard.select("lang", "text").mapInArrow(listed, "range int, slots binary").select("range", F.lit(False).alias("earlier"), "slots")
+    old = [scan.where("slots is not null").select("range", F.lit(True).alias("earlier"), "slots") for scan in earlier]
+    rows = reduce(DataFrame.union, old, new).repartition("range").sortWithinPartitions("range", "earlier")
+    scan = stored(rows.mapInArrow(merged, "range int, slots binary, full array<long>"), "phrases")
+    maps.destroy()
+    return scan
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -214,14 +230,16 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SH
     dealt = stored(rows.withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int")), "phrases", "shard")
     known, recent = np.zeros((2, MAP_BITS // 8), np.uint8)
     scans, maps = [], []
-    for turn in count():
+    # Each length is complete one cycle after the length before it.
+    for turn in range(shards * MOST_WORDS):
         if maps:
             recent = reduce(np.bitwise_or, maps[-shards:])
         if turn >= shards and not recent.any():
             break
-        scans.append(_scan(dealt.where(F.col("shard") == turn % shards), known, recent, turn < shards, least))
-        # Any row of scans covers each shard once, so nothing is counted twice.
-        maps.append(_bitmap(_reached(scans[-shards:], least)) & ~known)
+        # A scan and those before it cover each shard once, so nothing is counted twice.
+        earlier = scans[max(0, turn - shards + 1):]
+        scans.append(_scan(dealt.where(F.col("shard") == turn % shards), earlier, known, recent, turn < shards, least))
+        maps.append(_bitmap(scans[-1].select(F.explode("full").alias("key"))) & ~known)
         known = known | maps[-1]
     return _spell(dealt, known).where((F.col("n") >= least) | (F.col("length") == 0))
 

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from cardspark.llm import conversation_repair
-from cardspark.llm.collocations import collocation_report, collocations, full_slots, packed_slots
+from cardspark.llm.collocations import collocation_report, collocations, merged_slots, packed_slots
 from cardspark.llm.conversation_repair import repair_conversations, repair_summaries
 from cardspark.llm.fingerprints import fingerprint_groups, fingerprint_report
 
@@ -115,12 +115,22 @@ def test_fingerprints_of_repeated_ids_and_no_rows(spark):
     assert fingerprint_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_packed_slots_give_those_that_reach_a_count():
-    pieces = [np.random.default_rng(i).zipf(1.3, 20_000).astype(np.uint64) * np.uint64(0x9E3779B1) for i in range(3)]
-    counts = Counter(int(x) & 0xFFFFFFFF for piece in pieces for x in piece)
-    rows = sorted(row for piece in pieces for row in packed_slots(piece, 5))
-    assert [x for slots in full_slots(iter(rows), 5) for x in slots.tolist()] == sorted(x for x, n in counts.items() if n >= 5)
-    assert list(packed_slots(np.empty(0, np.uint64), 5)) == []
+def test_merged_slots_give_those_that_reach_a_count():
+    pieces = [np.random.default_rng(i).zipf(1.3, 20_000).astype(np.uint64) * np.uint64(0x9E3779B1) for i in range(4)]
+
+    def full(rows):
+        return [x for _, _, slots in rows for x in slots.tolist()]
+
+    def reached(some):
+        counts = Counter(int(x) & 0xFFFFFFFF for piece in some for x in piece)
+        return sorted(x for x, n in counts.items() if n >= 5)
+
+    listed = sorted((r, False, x) for piece in pieces[:2] for r, x in packed_slots(piece))
+    first = list(merged_slots(iter(listed), 5))
+    assert full(first) == reached(pieces[:2])
+    again = [(r, True, x) for r, x, _ in first] + [(r, False, x) for piece in pieces[2:] for r, x in packed_slots(piece)]
+    assert full(merged_slots(iter(sorted(again)), 5)) == reached(pieces)
+    assert list(packed_slots(np.empty(0, np.uint64))) == []
 
 
 def test_collocations_equal_counting_every_phrase(spark, scratch):
