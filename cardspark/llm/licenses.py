@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from itertools import groupby
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ _WARRANTY = (
     "NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
 )
 
-# Usual notices by licence, then the texts of short licences, and file headers and titles of long ones.
+# Usual notices by licence, then the texts of short licences, and of long ones the file headers, titles and a passage
+# of the body.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
@@ -64,6 +66,27 @@ FULL_TEMPLATES = [
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("Apache-2.0", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, "
+     "worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works "
+     "of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or "
+     "Object form."),
+    ("GPL-2.0", "You may copy and distribute verbatim copies of the Program's source code as you receive it, in any medium, "
+     "provided that you conspicuously and appropriately publish on each copy an appropriate copyright notice and disclaimer of "
+     "warranty; keep intact all the notices that refer to this License and to the absence of any warranty"),
+    ("GPL-3.0", "All rights granted under this License are granted for the term of copyright on the Program, and are "
+     "irrevocable provided the stated conditions are met. This License explicitly affirms your unlimited permission to run the "
+     "unmodified Program."),
+    ("LGPL-2.1", "We protect your rights with a two-step method: (1) we copyright the library, and (2) we offer you this "
+     "license, which gives you legal permission to copy, distribute and/or modify the library."),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+     "the GNU General Public License, supplemented by the additional permissions listed below."),
+    ("MPL-2.0", "under intellectual property rights (other than patent or trademark) Licensable by such Contributor to use, "
+     "reproduce, make available, modify, display, perform, distribute, and otherwise exploit its Contributions, either on an "
+     "unmodified basis, with Modifications, or as part of a Larger Work"),
+    ("CC0-1.0", "A Work made available under CC0 may be protected by copyright and related or neighboring rights"),
+    *((f"CC-{code}-4.0", "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+       f"conditions of this Creative Commons {name} 4.0 International Public License")
+      for code, name in (("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-SA", "Attribution-ShareAlike"))),
 ]
 
 
@@ -77,22 +100,32 @@ def word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def anchor_words(templates: list[list[str]], least: float) -> list[str]:
-    """Words of which every passage that matches a template has at least one.
+def anchor_pairs(templates: list[list[str]], least: float) -> list[str]:
+    """Word pairs of which every passage that matches a template has at least one.
 
     A match shares at least n * least / (2 - least) of a template's n pairs, so
-    words that leave fewer pairs than that uncovered suffice.  Long words are
-    taken first, as they are rare in other texts."""
+    all but fewer pairs than that suffice.  Pairs of long words are taken first,
+    as they are rare in other texts."""
     chosen = set()
     for pairs in templates:
-        needed = len(pairs) * least / (2 - least)
-        for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
-            if sum(not chosen & set(p.split()) for p in pairs) < needed:
-                break
-            chosen.add(word)
+        needed = len(pairs) * least / (2 - least) - 1e-9
+        left = sorted(set(pairs) - chosen, key=lambda p: (min(map(len, p.split())), len(p), p))
+        while len(left) >= needed:
+            chosen.add(left.pop())
     return sorted(chosen)
 
 
+def _any_pair(pairs: list[str]) -> str:
+    """A pattern that finds any of some word pairs in lower-case text."""
+    words = {first: "|".join(p.split()[1] for p in both) for first, both in groupby(sorted(pairs), key=lambda p: p.split()[0])}
+    # By first letter, so that most words of a text are passed over after a few comparisons.
+    letters = [
+        f"{letter}(?:{'|'.join(rf'{word[1:]}[^\p{{L}}\p{{N}}]++(?:{words[word]})' for word in mine)})"
+        for letter, mine in groupby(sorted(words), key=lambda word: word[0])
+    ]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(letters)})(?![\p{{L}}\p{{N}}])"
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -120,7 +153,7 @@ def find_licenses(
     ])
     rows = f"from_json({_sql_text(rows)}, 'array<struct<license string, length int, needed int, pairs array<string>>>')"
     all_pairs = ", ".join(_sql_text(p) for p in sorted({p for _, pairs, _ in known for p in pairs}))
-    anchors = _sql_text(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(anchor_words([pairs for _, pairs, _ in known], least))})")
+    anchors = _sql_text(_any_pair(anchor_pairs([pairs for _, pairs, _ in known], least)))
     place = "struct<start int, end int, distance double, license string, line int>"
     # The texts' own columns travel in a struct, so no name can clash.
     return (
