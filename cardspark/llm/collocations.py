@@ -74,14 +74,16 @@ class Words:
 
     def phrases(self, known: np.ndarray, recent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length, the phrases whose parts are all known: their length,
-        first words, keys, and whether one of the parts is recent."""
+        first words, keys, and whether a part of any length is recent.  The bit of
+        a part can be set before the part itself can be counted, by another phrase
+        on the same bit, so the two longest parts don't tell by themselves."""
         at, due = np.arange(len(self.starts)), np.zeros(len(self.starts), bool)
         total, factor = self.hashes * MULTIPLIER, np.array([MULTIPLIER])
         for length in range(1, MOST_WORDS + 1):
             keys = mixed(total + self.salts[at] + np.uint64(length))
             yield length, at, keys, due
             is_known, is_recent = np.zeros((2, len(self.starts) + 1), bool)
-            is_known[at], is_recent[at] = _has(known, keys), _has(recent, keys)
+            is_known[at], is_recent[at] = _has(known, keys), _has(recent, keys) | due
             keep = is_known[at] & is_known[at + 1]
             keep[keep] = self.piece[at[keep]] == self.piece[at[keep] + 1]
             at, factor = at[keep], factor * MULTIPLIER

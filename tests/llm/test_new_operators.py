@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from cardspark.llm import conversation_repair
-from cardspark.llm.collocations import collocation_report, collocations, merged_slots, packed_slots
+from cardspark.llm.collocations import MAP_BITS, Words, collocation_report, collocations, merged_slots, packed_slots
 from cardspark.llm.conversation_repair import repair_conversations, repair_summaries
 from cardspark.llm.fingerprints import fingerprint_groups, fingerprint_report
 
@@ -161,3 +161,13 @@ def test_collocations_equal_counting_every_phrase(spark, scratch):
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     assert collocations(docs.limit(0), 10).count() == 0
     assert sorted(tuple(r) for r in collocations(docs, 2).collect()) == sorted(w for w in want if w[1] <= 2)
+
+
+def test_phrases_are_due_from_when_they_can_be_counted():
+    words, every = Words([b"a b c"], ["en"]), np.full(MAP_BITS // 8, 255, np.uint8)
+    keys = {length: keys for length, _, keys, _ in words.phrases(every, every)}
+    recent, place = np.zeros(MAP_BITS // 8, np.uint8), int(keys[1][0]) % MAP_BITS
+    recent[place >> 3] = 1 << (place & 7)
+    # The bits of all pairs are old, but until now the first word was not known.
+    due = {length: due.tolist() for length, _, _, due in words.phrases(every, recent)}
+    assert due[2] == [True, False] and due[3] == [True]
