@@ -117,7 +117,7 @@ def close_links(prints: DataFrame) -> DataFrame:
     keyed = prints.select("node", "print", F.explode(bucket_keys("print")).alias("bucket")).select("bucket.*", "print", "node")
     # Most buckets have one member; counting comes first, and only shared ones go on.
     sizes = keyed.groupBy("number", "key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = keyed.join(sizes, ["number", "key"]).withColumn("parts", F.ceil(F.col("size") / PART).cast("int"))
+    shared = keyed.join(sizes.hint("merge"), ["number", "key"]).withColumn("parts", F.ceil(F.col("size") / PART).cast("int"))
     spread = shared.withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     )
@@ -140,13 +140,13 @@ def fingerprint_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     known = printed.where("node is not null")
     firsts = stored(known.groupBy("print").agg(F.min("node").alias("node")), "fingerprints")
     # An id that repeats with different texts links their fingerprints.
-    classes = known.join(firsts.withColumnRenamed("node", "first"), "print").select("node", "first")
+    classes = known.join(firsts.withColumnRenamed("node", "first").hint("merge"), "print").select("node", "first")
     least = classes.groupBy("node").agg(F.min("first").alias("a"))
-    repeats = classes.join(least, "node").where("first > a").select("a", F.col("first").alias("b"))
+    repeats = classes.join(least.hint("merge"), "node").where("first > a").select("a", F.col("first").alias("b"))
     links = stored(close_links(firsts).union(repeats), "fingerprints")
     groups = linked_components(links, "a", "b").withColumnRenamed("component", "linked")
-    labelled = firsts.join(groups, "node", "left").select("print", F.coalesce("linked", "node").alias("component"))
-    return printed.join(labelled, "print", "left").select(
+    labelled = firsts.join(groups.hint("merge"), "node", "left").select("print", F.coalesce("linked", "node").alias("component"))
+    return printed.join(labelled.hint("merge"), "print", "left").select(
         F.col("node").alias("doc_id"),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.when(F.col("node").isNotNull(), F.col("component")).alias("component_id"),

@@ -5,7 +5,8 @@ neighbour, then the smaller ones, so that chains shrink by a constant factor
 a round and the number of rounds grows with the logarithm of the longest
 chain, not with its length.  A record with many links is combined on every
 task before the shuffle, and its links are spread by the join.  Each round's
-links are checkpointed to cut the lineage.
+links are checkpointed to cut the lineage.  Joins are by sorting: broadcasts of
+many rounds would pile up in the memory of Spark's driver.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def _to_least(links: DataFrame, larger: bool) -> DataFrame:
     else:
         both = links.select(F.col("hi").alias("at"), F.col("lo").alias("to"))
     least = both.groupBy("at").agg(F.min(F.least("at", "to")).alias("least"))
-    joined = both.join(least, "at")
+    joined = both.join(least.hint("merge"), "at")
     if larger:
         moved = joined.where("to > at").select(F.col("to").alias("hi"), F.col("least").alias("lo"))
     else:
@@ -46,7 +47,7 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
     links = links.distinct().checkpoint()
     while True:
         moved = _to_least(_to_least(links, larger=True), larger=False).checkpoint()
-        same = moved.count() == links.count() and moved.join(links, ["hi", "lo"], "left_anti").isEmpty()
+        same = moved.count() == links.count() and moved.join(links.hint("merge"), ["hi", "lo"], "left_anti").isEmpty()
         links = moved
         if same:
             break

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from cardspark.operators.components import connected_components
+from cardspark.operators.links import _to_least
 
 
 def brute_force(nodes):
@@ -49,3 +50,12 @@ def test_long_chain_is_one_component(spark):
     df = spark.createDataFrame(nodes, "id string, addr string, owner string")
     got = {r["component"] for r in connected_components(df, "id", ["addr", "owner"]).collect()}
     assert got == {"n0000"}
+
+
+def test_links_are_never_broadcast(spark, capsys):
+    for larger in (True, False):
+        moved = _to_least(spark.createDataFrame([(2, 1), (3, 2)], "hi long, lo long"), larger)
+        assert moved.count() and moved.collect()
+        moved.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
