@@ -14,21 +14,24 @@ repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardspark.llm.sampling import held_out
+from cardspark.llm.storage import stored
 from cardspark.llm.words import shingle_hashes, word_hashes
 from cardspark.sources.tables import read_table
 
 THRESHOLD = 0.3
-MOST_LABELLED = 12_000  # labelled documents that the model is fitted on
-PAIRS = 60_000
+PARTNERS = 4  # pairs that each labelled document is in, at least
+GROUP = 5_000  # labelled documents that are paired in one task
+LEAST_IN_GROUP = 50  # of these, documents of the rarer kind
 
 # Classes of bytes: other signs, small letters and letters outside ASCII,
 # capitals, digits, blanks, line ends, sentence marks, table and markup signs.
@@ -67,51 +70,109 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw + np.log(THRESHOLD / (1 - THRESHOLD)), -500, 500)))
 
 
-def fit_preferences(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4) -> QualityModel:
+def paired(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Good rows minus others.  Every row is in ``PARTNERS`` pairs or more."""
+    chosen, most = np.random.default_rng(7), max(good.sum(), (~good).sum())
+
+    def dealt(kind: np.ndarray) -> np.ndarray:
+        return rows[np.concatenate([np.resize(chosen.permutation(kind), most) for _ in range(PARTNERS)])]
+
+    return dealt(np.flatnonzero(good)) - dealt(np.flatnonzero(~good))
+
+
+def _pair_sums(differences: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope and curvature of the logistic loss, summed over pairs, and the
+    number of pairs in each field of the last line."""
+    lost = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
+    curve = (differences * (lost * (1 - lost))[:, None]).T @ differences
+    return np.vstack([curve, differences.T @ lost, np.full(len(weights), len(differences))])
+
+
+def _fitted(sums: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = 1e-4) -> np.ndarray:
+    """Weights that minimise the penalised logistic loss, by Newton steps."""
+    weights = np.zeros(size)
+    for _ in range(25):
+        *curve, slope, pairs = sums(weights)
+        step = np.linalg.solve(np.array(curve) / pairs + penalty * np.eye(size), slope / pairs - penalty * weights)
+        weights = weights + step * min(1, 3 / (np.abs(step).max() + 1e-9))
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights
+
+
+def fit_preferences(rows: np.ndarray, good: np.ndarray) -> QualityModel:
     """Fit a model to feature rows and whether each is good.  Without rows of
     both kinds nothing is preferred, and every text passes."""
     if good.all() or not good.any():
         return QualityModel(np.zeros(rows.shape[1]), -1.0)
     scale = rows.std(axis=0) + 1e-6
-    chosen = np.random.default_rng(7)
-    wins, losses = np.flatnonzero(good), np.flatnonzero(~good)
-    difference = (rows[chosen.choice(wins, pairs)] - rows[chosen.choice(losses, pairs)]) / scale
-    weights = np.zeros(rows.shape[1])
-    for _ in range(25):  # Newton steps on the penalised logistic loss
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
-        slope = difference.T @ lost / pairs - penalty * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights = weights + step * min(1, 3 / (np.abs(step).max() + 1e-9))
-        if np.abs(step).max() < 1e-4:
-            break
-    ranked, cut = np.sort(rows @ (weights / scale)), int((~good).sum())
-    return QualityModel(weights / scale, float(ranked[cut - 1] + ranked[cut]) / 2)
+    differences = paired(rows, good) / scale
+    weights = _fitted(lambda w: _pair_sums(differences, w), rows.shape[1]) / scale
+    ranked, cut = np.sort(rows @ weights), int((~good).sum())
+    return QualityModel(weights, float(ranked[cut - 1] + ranked[cut]) / 2)
+
+
+def _unpacked(rows: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.float32).reshape(-1, N_FEATURES).astype(float)
+
+
+def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [features(t).astype(np.float32).tobytes() for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["doc_id", "row"])
+
+
+def _pair_rows(group: pd.DataFrame) -> pd.DataFrame:
+    group = group.sort_values(["doc_id", "row"])
+    good = group["good"].to_numpy(bool)
+    found = paired(_unpacked(group["row"]), good) if good.any() and not good.all() else np.empty((0, N_FEATURES))
+    return pd.DataFrame({"row": [x.tobytes() for x in found.astype(np.float32)]})
+
+
+def _summed(rows: DataFrame, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``of`` over all packed rows; a task sends one small array."""
 
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(of(_unpacked(batch.column(0).to_pylist())) for batch in batches if batch.num_rows)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
-def _feature_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = [features(t).astype(np.float32).tobytes() for t in frame["text"]]
-        yield pd.DataFrame({"row": rows, "good": frame["good"]})
+    return sum(np.frombuffer(x[0]).reshape(-1, N_FEATURES) for x in rows.select("row").mapInArrow(part, "total binary").collect())
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> QualityModel:
-    """Learn quality from labelled documents outside the held-out fifth.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn quality from all labelled documents outside the held-out fifth.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1 good, 0
-    bad).  At most ``most`` labels are used, those with the least id hashes.
+    bad).  Documents are dealt over groups, and pairs are made within each.
     """
-    sample = (
-        labels.where(~held_out("doc_id") & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .select("doc_id", (F.col("quality") == 1).alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "good")
-        .limit(most)
-    )
-    # The sample is broadcast: it has at most ``most`` short rows.
-    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "good")
-    rows = found.mapInPandas(_feature_rows, "row binary, good boolean").toPandas()
-    matrix = np.frombuffer(b"".join(rows["row"]), np.float32).reshape(len(rows), N_FEATURES).astype(float)
-    return fit_preferences(matrix, rows["good"].to_numpy(bool))
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 1).alias("good"))
+    learned = docs.where(~held_out("doc_id") & F.col("doc_id").isNotNull()).select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = stored(learned.mapInArrow(_feature_rows, f"doc_id {kind}, row binary").join(known, "doc_id"), "quality")
+    counts = dict(rows.groupBy("good").count().collect())
+    if len(counts) < 2:
+        return fit_preferences(np.empty((0, N_FEATURES)), np.empty(0, bool))
+    n, fewer = sum(counts.values()), min(counts, key=counts.get)
+    groups = -(-n // GROUP)
+    # Rows of the rarer kind go to several groups if need be, so that none lacks them.
+    copies = min(groups, -(-LEAST_IN_GROUP * groups // counts[fewer]))
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == fewer, copies - 1).otherwise(0)))
+    dealt = rows.select("*", copy.alias("copy")).withColumn("group", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(groups)))
+    pairs = stored(dealt.groupBy("group").applyInPandas(_pair_rows, "row binary"), "quality")
+
+    total, squares = _summed(rows, lambda x: np.array([x.sum(axis=0), (x * x).sum(axis=0)])) / n
+    scale = np.sqrt(np.maximum(squares - total * total, 0)) + 1e-6
+    weights = _fitted(lambda w: _summed(pairs, lambda x: _pair_sums(x / scale, w)), N_FEATURES) / scale
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_unpacked(batch.column(0).to_pylist()) @ weights)], names=["score"])
+
+    # The scores on both sides of the share of bad labels.
+    shares = [(counts[False] - 0.5) / n, (counts[False] + 0.5) / n]
+    around = rows.select("row").mapInArrow(scores, "score double").agg(F.percentile_approx("score", shares, 1_000_000)).first()[0]
+    return QualityModel(weights, sum(around) / 2)
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
