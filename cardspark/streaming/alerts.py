@@ -4,8 +4,9 @@ Card loads and deletions arrive as two feeds, each in the order of load time.
 Either can run ahead of the other, so a moment counts as past only when both
 feeds have reached it: that is Spark's watermark over the two.  Each card keeps
 its loads that are still ahead of the watermark, its current version and status,
-and the time since when it has had it.  A timer wakes it when its next load or
-its alert is due.
+and the time since when it has had it.  Cards are dealt to ``GROUPS`` groups, since
+Spark calls Python once for each group.  A timer wakes a group when the next load
+or alert of one of its cards is due.
 
 A feed that has nothing to load for a while holds the watermark back.  A row in
 the clock table says that both feeds are complete up to a time.
@@ -25,12 +26,14 @@ from cardspark.operators.labels import decode_codes
 
 COMPLETE = "Complete data"
 STUCK_DAYS = 60
+GROUPS = 2_000  # a running query's state depends on this number
 DELAY = dt.timedelta(seconds=1)  # a feed may go on with loads of its latest time
 
 _STUCK_MICROS = STUCK_DAYS * 86_400_000_000
 _DELETION = -1  # stands for the version of a deletion
 _LOAD = "load long, version long, changed long, status string"
-_STATE = f"ahead array<struct<{_LOAD}>>, version long, modified long, status string, deleted long, since long, alerted boolean"
+_CARD = f"card string, ahead array<struct<{_LOAD}>>, version long, modified long, status string, deleted long, since long, alerted boolean"
+_STATE = f"cards array<struct<{_CARD}>>"
 _ALERT = "survey_cardid string, status string, stuck_since long, alert_at long"
 
 
@@ -80,16 +83,18 @@ class CardStatus:
 
 
 def _alerts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    card = CardStatus(*state.get) if state.exists else CardStatus()
+    cards = {card: CardStatus(*values) for card, *values in (state.get[0] if state.exists else ())}
     for frame in frames:
         status = frame["status"].astype(object).where(frame["status"].notna(), None)
-        card.ahead += zip(*(frame[c].tolist() for c in ("load", "version", "changed")), status.tolist())
+        for card, *load in zip(*(frame[c].tolist() for c in ("card", "load", "version", "changed")), status.tolist()):
+            cards.setdefault(card, CardStatus()).ahead.append(tuple(load))
     if key[0] is None:  # the clock
         return
     past = state.getCurrentWatermarkMs()
-    found = [(key[0], *alert) for alert in card.advance(past * 1000 + 999)]
-    state.update(card.values())
-    if (next_at := card.next_at()) is not None:
+    found = [(name, *alert) for name, card in cards.items() for alert in card.advance(past * 1000 + 999)]
+    state.update(([(name, *card.values()) for name, card in cards.items()],))
+    next_at = min((at for card in cards.values() if (at := card.next_at()) is not None), default=None)
+    if next_at is not None:
         state.setTimeoutTimestamp(max(next_at // 1000, past + 1))
     if found:
         yield pd.DataFrame(found, columns=["survey_cardid", "status", "stuck_since", "alert_at"])
@@ -103,6 +108,7 @@ def stuck_cards(cards: DataFrame, deletions: DataFrame, option_labels: DataFrame
         return rows.selectExpr(
             "load_date_time", f"cast({card} as string) as card", "unix_micros(load_date_time) as load",
             f"cast({version} as long) as version", f"unix_micros({changed}) as changed", f"cast({status} as string) as status",
+            f"pmod(xxhash64({card}), if({card} is null, null, {GROUPS})) as cards",
         )
 
     labelled = decode_codes(cards, option_labels, {"survey_autostatus": "survey_autostatus"})
@@ -111,7 +117,7 @@ def stuck_cards(cards: DataFrame, deletions: DataFrame, option_labels: DataFrame
     ticks = feed(clock, "null", f"{_DELETION}", "load_date_time")
     delay = f"{int(DELAY.total_seconds())} seconds"
     both = [x.union(ticks).withWatermark("load_date_time", delay) for x in (loads, removals)]
-    alerts = both[0].union(both[1]).groupBy("card").applyInPandasWithState(
+    alerts = both[0].union(both[1]).groupBy("cards").applyInPandasWithState(
         _alerts, _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return alerts.select("survey_cardid", "status", *[F.timestamp_micros(c).alias(c) for c in ("stuck_since", "alert_at")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from cardspark.streaming import alerts, jobs
@@ -64,3 +65,26 @@ def test_each_alert_comes_once_whatever_the_batches(spark, scratch, batches):
     got = [tuple(r) for r in jobs.read_rows(spark, f"{scratch}/out").collect()]
     want = stuck(cards, deletions)
     assert len(want) > 5 and len(got) == len(want) and set(got) == want
+
+
+def test_one_call_handles_many_cards():
+    class State:
+        exists, timeout = False, None
+        getCurrentWatermarkMs = staticmethod(lambda: int(t(70).replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+
+        def update(self, values):
+            self.exists, self.get = True, values
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+    def micros(day):
+        return int(t(day).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+    # Made-up loads: the first card is stuck since day 0, the second will be on day 80.
+    rows = [("a", micros(0), 1, micros(0), "Open"), ("b", micros(20), 1, micros(20), None), ("c", micros(1), 1, micros(1), "Complete data")]
+    frame = pd.DataFrame(rows, columns=["card", "load", "version", "changed", "status"])
+    state = State()
+    found = [tuple(r) for f in alerts._alerts((3,), iter([frame]), state) for r in f.itertuples(index=False)]
+    assert found == [("a", "Open", micros(0), micros(60))]
+    assert state.timeout == micros(80) // 1000 and [card[0] for card in state.get[0]] == ["a", "b", "c"]
