@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cardspark.operators.current import current_state
 from cardspark.operators.packing import pack_columns, unpack_columns
-from cardspark.plans.extract import CardData, data_extract, whole_extract
+from cardspark.plans.extract import CardData, current_extract, data_extract, whole_extract
 from tests.conftest import row_bag
 
 
@@ -34,3 +35,9 @@ def test_whole_extract_shuffles_packed_cards_only(spark, data_root):
     while not plan.nodeName().startswith("Rebalance"):
         plan = plan.children().head()
     assert plan.output().size() < 60
+
+
+def test_whole_extract_of_current_cards(spark, data_root):
+    data = CardData(spark, f"{data_root}/sf0.001")
+    whole = whole_extract(data, data.card, lambda rows: current_state(rows, data.card_deletions), carry=("cardidlookup",))
+    assert row_bag(whole.collect()) == row_bag(current_extract(data).collect())
