@@ -125,14 +125,12 @@ def province_recode_misses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exact_repeat_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Groups of card rows identical in every column.  Candidate rows are
-    first narrowed by a cheap count on three identifying columns; only those
-    are compared in full."""
+    """Groups of card rows identical in every column.  Whole rows are compared by
+    the SHA-256 of their text, so that no wide row is shuffled."""
     card = CardData(spark, base).card
     ident = ["survey_cardid", "versionnumber", "load_date_time"]
-    candidates = card.groupBy(*ident).agg(_count().alias("__n")).where(F.col("__n") > 1).drop("__n")
-    rows = card.join(candidates, [card[c].eqNullSafe(candidates[c]) for c in ident], "left_semi")
-    groups = rows.groupBy(*card.columns).agg(_count().alias("n_copies")).where(F.col("n_copies") > 1)
+    row = F.to_json(F.struct(*card.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    groups = card.groupBy(*ident, F.sha2(row, 256)).agg(_count().alias("n_copies")).where(F.col("n_copies") > 1)
     return groups.select(*ident, "n_copies")
 
 

@@ -81,3 +81,8 @@ def test_card_changes(spark, folder):
     assert want
     got = profiles.card_changes_since(spark, folder).select("survey_cardid", "change", "versionnumber").collect()
     assert Counter(map(tuple, got)) == Counter(want)
+
+
+def test_repeated_rows_are_found_without_joining_wide_rows(spark, data_root):
+    repeats = profiles.exact_repeat_rows(spark, f"{data_root}/sf0.001")
+    assert "Join" not in repeats._jdf.queryExecution().optimizedPlan().toString()
