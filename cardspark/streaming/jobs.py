@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardspark.functions.time import LATE_AFTER_MICROS, lag_micros, utc_day_start
 from cardspark.operators.checks import late_rows, quarantine
-from cardspark.plans.extract import CardData, extract
+from cardspark.plans.extract import CardData, whole_extract
 from cardspark.sinks.loads import CardLoads
 from cardspark.sinks.partitioned import read_partitioned, write_partitioned
 from cardspark.spec import extract_columns
@@ -135,8 +135,7 @@ def run_quarantine(cards: DataFrame, structure: DataFrame, province_state: DataF
 
 
 def run_extract_stream(cards: DataFrame, data: CardData, out: str) -> None:
-    rows = extract(cards, data.structure, data.province_state, data.option_labels)
-    run_rows(rows, out, ["surveyyear"])
+    run_rows(whole_extract(data, cards, by_year=False), out, ["surveyyear"])
 
 
 def read_rows(spark: SparkSession, out: str) -> DataFrame:
