@@ -10,14 +10,15 @@ Jaccard similarity of their sets of letter trigrams, each word padded at both
 ends, so a typo costs only the trigrams around it and word order does not
 matter.
 
-The similarity join never compares all pairs.  Identical cleaned addresses
-are first reduced to one row, so a popular address costs one comparison.
-Candidate pairs are then found by prefix filtering: every trigram has a
-global rank by rarity, and two sets with Jaccard similarity of at least t
-must share one of the first ``n - ceil(t * n) + 1`` rarest trigrams of each
-set (n being the set's size).  Joining on those prefix trigrams finds every
-pair above the threshold, and exact similarity is then computed for those
-candidates only.
+Identical cleaned addresses are first reduced to one row, so a popular address
+costs one comparison.  Addresses meet by civic number and are compared where they
+meet, so that pairs are never shuffled: most differ too much by a 64-bit
+signature of their trigrams, and only the others' sets are intersected.
+
+Addresses without a number would all meet in one place.  They meet by prefix
+filtering instead: every trigram has a global rank by rarity, and two sets with
+Jaccard similarity of at least t must share one of the first ``n - ceil(t * n) +
+1`` rarest trigrams of each set (n being the set's size).
 """
 
 from __future__ import annotations
@@ -61,13 +62,17 @@ def address_tokens(address: Column | str) -> Column:
     return F.transform(words, lambda w: F.coalesce(F.try_element_at(full, w), w))
 
 
-def address_key(tokens: Column) -> Column:
-    """The address's first number that does not follow a unit word (its civic
-    number), or '' when it has none: the blocking key."""
-    units = F.array(*[F.lit(u) for u in UNIT_WORDS])
-    of_unit = lambda i: F.coalesce(F.array_contains(units, F.get(tokens, i - 1)), F.lit(False))
-    numbers = F.filter(tokens, lambda w, i: w.rlike(_NUMBER) & ~of_unit(i))
-    return F.coalesce(F.try_element_at(numbers, F.lit(1)), F.lit(""))
+def clean_address(address: str) -> Column:
+    """The cleaned words of an address as one text; null stays null."""
+    return F.array_join(address_tokens(address), " ")
+
+
+def address_key(clean: str) -> Column:
+    """The cleaned address's first number that does not follow a unit word (its
+    civic number), or '' when it has none: the blocking key."""
+    # Lookbehinds in place of a search through the words, which takes far longer.
+    unit = rf"(?<![^ ])(?:{'|'.join(UNIT_WORDS)}) "
+    return F.regexp_extract(clean, rf"(?<![^ ])(?<!{unit})([0-9]+[a-z]?)(?![^ ])", 1)
 
 
 def word_grams(tokens: Column) -> Column:
@@ -82,28 +87,57 @@ def word_grams(tokens: Column) -> Column:
     return F.array_distinct(F.flatten(grams))
 
 
-def cleaned_addresses(df: DataFrame, address: str) -> DataFrame:
+def distinct_addresses(df: DataFrame, clean: str) -> DataFrame:
     """Distinct cleaned addresses of ``df``: (clean, key, grams), one row per
     distinct cleaned text with at least one word trigram."""
-    tokens = address_tokens(address)
-    return (
-        df.where(F.col(address).isNotNull())
-        .select(F.array_join(tokens, " ").alias("clean"), address_key(tokens).alias("key"), word_grams(tokens).alias("grams"))
-        .where(F.size("grams") > 0)
-        .dropDuplicates(["clean"])
-    )
+    texts = df.where(F.col(clean).isNotNull()).select(F.col(clean).alias("clean")).distinct()
+    return texts.select("clean", address_key("clean").alias("key"), word_grams(F.split("clean", " ")).alias("grams")).where(F.size("grams") > 0)
+
+
+def cleaned_addresses(df: DataFrame, address: str) -> DataFrame:
+    """``distinct_addresses`` of addresses that are not clean yet."""
+    return distinct_addresses(df.select(clean_address(address).alias("clean")), "clean")
 
 
 def _prefixes(addresses: DataFrame, ranks: DataFrame, threshold: float) -> DataFrame:
-    """(clean, key, gram) for the rarest trigrams of each address that prefix
+    """(clean, gram) for the rarest trigrams of each address that prefix
     filtering needs."""
-    exploded = addresses.select("clean", "key", F.explode("grams").alias("gram"))
-    ranked = exploded.join(ranks, "gram")
-    per_address = ranked.groupBy("clean", "key").agg(F.array_sort(F.collect_list(F.struct("rank", "gram"))).alias("__r"))
+    ranked = addresses.select("clean", F.explode("grams").alias("gram")).join(ranks, "gram")
+    per_address = ranked.groupBy("clean").agg(F.array_sort(F.collect_list(F.struct("rank", "gram"))).alias("__r"))
     n = F.size("__r")
     keep = n - F.ceil(F.lit(threshold) * n) + 1
-    return per_address.select("clean", "key", F.explode(F.slice("__r", 1, keep)).alias("__g")).select(
-        "clean", "key", F.col("__g.gram").alias("gram")
+    return per_address.select("clean", F.explode(F.slice("__r", 1, keep)).alias("__g")).select("clean", F.col("__g.gram").alias("gram"))
+
+
+def _meeting(left: DataFrame, right: DataFrame, threshold: float) -> list[DataFrame]:
+    """Both sides with ``place``, where similar addresses meet, and the trigrams
+    as ``codes``, told apart by a 64-bit hash, with their number and signature."""
+    unnumbered = [side.where("key = ''") for side in (left, right)]
+    # Trigrams rank by how many addresses hold them, rarest first; ties by text.
+    grams = unnumbered[0].select("grams").unionByName(unnumbered[1].select("grams")).select(F.explode("grams").alias("gram"))
+    ranks = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).select("gram", F.struct("n", "gram").alias("rank"))
+    found = []
+    for side, without in zip((left, right), unnumbered):
+        prefixes = _prefixes(without, ranks, threshold).withColumnRenamed("gram", "place")
+        placed = side.where("key <> ''").select("clean", "grams", F.concat(F.lit("number "), "key").alias("place")).unionByName(
+            without.join(prefixes, "clean").select("clean", "grams", "place")
+        )
+        found.append(placed.selectExpr("clean", "place", "transform(grams, g -> xxhash64(g)) as codes").selectExpr(
+            "*", "size(codes) as n", "aggregate(codes, 0L, (bits, c) -> bits | shiftleft(1L, cast(c & 63 as int))) as bits"
+        ))
+    return found
+
+
+def _similar_where_they_meet(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """``similar_addresses``, with a pair for every place where it meets."""
+    l, r = (side.alias(name) for side, name in zip(_meeting(left, right, threshold), "lr"))
+    # Every bit that only one address has is a trigram that the other lacks.
+    most = "least(l.n - bit_count(l.bits & ~r.bits), r.n - bit_count(r.bits & ~l.bits))"
+    common = "size(array_intersect(l.codes, r.codes))"
+    similarity = "{0} / (l.n + r.n - {0})"
+    near = [F.expr(similarity.format(x)) >= F.lit(threshold) for x in (most, common)]
+    return l.join(r.hint("merge"), (F.col("l.place") == F.col("r.place")) & near[0] & near[1]).selectExpr(
+        "l.clean as left_clean", "r.clean as right_clean", f"{similarity.format(common)} as similarity"
     )
 
 
@@ -111,19 +145,19 @@ def similar_addresses(left: DataFrame, right: DataFrame, threshold: float = DEFA
     """Pairs of cleaned addresses (from ``cleaned_addresses``) with equal
     civic numbers and word-trigram Jaccard similarity of at least ``threshold``:
     (left_clean, right_clean, similarity)."""
-    both = left.select("grams").unionByName(right.select("grams"))
-    # Trigrams rank by how many addresses hold them, rarest first; ties by text.
-    freq = both.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    ranks = freq.select("gram", F.struct("n", "gram").alias("rank"))
-    lp = _prefixes(left, ranks, threshold).withColumnRenamed("clean", "left_clean")
-    rp = _prefixes(right, ranks, threshold).withColumnRenamed("clean", "right_clean")
-    candidates = lp.join(rp, ["key", "gram"]).select("left_clean", "right_clean").distinct()
-    lg = left.select(F.col("clean").alias("left_clean"), F.col("grams").alias("lg"))
-    rg = right.select(F.col("clean").alias("right_clean"), F.col("grams").alias("rg"))
-    scored = candidates.join(lg, "left_clean").join(rg, "right_clean")
-    inter = F.size(F.array_intersect("lg", "rg"))
-    union = F.size("lg") + F.size("rg") - inter
-    similarity = inter / union
-    return scored.select("left_clean", "right_clean", similarity.alias("similarity")).where(
-        F.col("similarity") >= F.lit(threshold)
-    )
+    return _similar_where_they_meet(left, right, threshold).distinct()
+
+
+def most_similar_addresses(left: DataFrame, right: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each address of ``left`` the most similar one of ``right``, of several
+    the least text, in the form of ``similar_addresses``.
+
+    Nothing is more similar than the same trigrams, so addresses that have their
+    like are matched by these, and only the others are compared."""
+    trigrams = F.array_join(F.array_sort("grams"), "").alias("trigrams")  # three letters each
+    same = right.groupBy("key", trigrams).agg(F.min("clean").alias("right_clean"))
+    found = left.select("clean", "key", "grams", trigrams).join(same, ["key", "trigrams"], "left")
+    equal = found.where("right_clean is not null").selectExpr("clean as left_clean", "right_clean", "1D as similarity")
+    others = _similar_where_they_meet(found.where("right_clean is null").select("clean", "key", "grams"), right, threshold)
+    best = others.groupBy("left_clean").agg(F.min(F.struct((-F.col("similarity")).alias("__far"), "right_clean")).alias("__b"))
+    return equal.unionByName(best.selectExpr("left_clean", "__b.right_clean", "-__b.__far as similarity"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardspark.functions.text import normalize_text
-from cardspark.operators.address_match import DEFAULT_THRESHOLD, address_tokens, cleaned_addresses, similar_addresses
+from cardspark.operators.address_match import DEFAULT_THRESHOLD, clean_address, distinct_addresses, most_similar_addresses
 from cardspark.operators.components import connected_components
 from cardspark.operators.lookups import structure_lookup
 from cardspark.plans.extract import CardData, current_extract
@@ -49,28 +49,20 @@ def address_fuzzy_match(spark: SparkSession, base: str, threshold: float = DEFAU
     elsewhere; a candidate repair).  Cards with no match are absent.
     """
     data = CardData(spark, base)
-    cards = data.current_card().select("survey_cardid", "survey_structureid", "survey_address")
-    structures = data.structure.select("structure_guid", "street_address")
-    card_addresses = cleaned_addresses(cards, "survey_address")
-    structure_addresses = cleaned_addresses(structures, "street_address")
-    pairs = similar_addresses(card_addresses, structure_addresses, threshold)
-    # best structure address per card address: highest similarity, then least text
-    best = pairs.groupBy("left_clean").agg(
-        F.min_by(F.struct("right_clean", "similarity"), F.struct(-F.col("similarity"), F.col("right_clean"))).alias("__b")
-    ).select("left_clean", F.col("__b.right_clean").alias("right_clean"), F.col("__b.similarity").alias("similarity"))
-    structure_clean = structures.where(F.col("street_address").isNotNull()).select(
-        "structure_guid", F.array_join(address_tokens("street_address"), " ").alias("clean")
-    )
-    at_address = structure_clean.groupBy(F.col("clean").alias("right_clean")).agg(
+    # Cleaned once, since every step below reads them.
+    cards = data.current_card().where("survey_address is not null").select(
+        "survey_cardid", "survey_structureid", clean_address("survey_address").alias("left_clean")
+    ).checkpoint()
+    structures = data.structure.where("street_address is not null").select(
+        "structure_guid", clean_address("street_address").alias("clean")
+    ).checkpoint()
+    best = most_similar_addresses(distinct_addresses(cards, "left_clean"), distinct_addresses(structures, "clean"), threshold)
+    at_address = structures.groupBy(F.col("clean").alias("right_clean")).agg(
         F.min("structure_guid").alias("proposed_structure_guid"), F.count(F.lit(1)).alias("n_structures")
     )
-    linked = structure_clean.select(F.col("structure_guid").alias("__linked"), F.col("clean").alias("__linked_clean"))
-    rows = (
-        cards.where(F.col("survey_address").isNotNull())
-        .select("survey_cardid", "survey_structureid", F.array_join(address_tokens("survey_address"), " ").alias("left_clean"))
-        .join(best, "left_clean")
-        .join(at_address, "right_clean")
-        .join(linked, F.col("survey_structureid") == F.col("__linked"), "left")
+    linked = structures.select(F.col("structure_guid").alias("__linked"), F.col("clean").alias("__linked_clean"))
+    rows = cards.join(best.join(at_address, "right_clean"), "left_clean").join(
+        linked, F.col("survey_structureid") == F.col("__linked"), "left"
     )
     status = (
         F.when(F.col("survey_structureid").isNull(), F.lit("missing"))

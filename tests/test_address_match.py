@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import random
 
-from cardspark.operators.address_match import address_tokens, cleaned_addresses, similar_addresses
+from cardspark.operators.address_match import address_tokens, cleaned_addresses, most_similar_addresses, similar_addresses
 
 # made-up addresses for the test
 STRUCTURES = [
@@ -87,6 +87,45 @@ def test_prefix_filtering_finds_every_pair_above_the_threshold(spark):
         assert got == want
 
 
+def shuffled_rows(df) -> int:
+    """Rows that all shuffles of a collected plan wrote."""
+    def of(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return of(plan.executedPlan())
+        if "QueryStage" in plan.nodeName():
+            return of(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(of(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    return of(df._jdf.queryExecution().executedPlan())
+
+
+def test_pairs_of_addresses_with_one_number_are_not_shuffled(spark):
+    rng = random.Random(5)
+    # made-up streets that share only their last words
+    sides = [[(f"5 {''.join(rng.choices('abcdefghijklm', k=12))} street lakemont",) for _ in range(200)] for _ in "lr"]
+    left, right = (cleaned_addresses(spark.createDataFrame(side, "a string"), "a") for side in sides)
+    found = similar_addresses(left, right, 0.5)
+    assert len(found.collect()) < 100
+    assert shuffled_rows(found) < 200 * 200 / 10
+
+
+def test_the_most_similar_address_is_the_best_of_all_pairs(spark):
+    rng = random.Random(3)
+    # made-up addresses, some without a number
+    words = ["main", "mian", "maine", "maple", "street", "st", "road", "lakemont", "unit 3", "5b"]
+    sides = [[(" ".join([rng.choice(["", "1", "2"]), *rng.sample(words, 3)]),) for _ in range(120)] for _ in "lr"]
+    left, right = (cleaned_addresses(spark.createDataFrame(side, "a string"), "a") for side in sides)
+    rows = [[tuple(r) for r in side.collect()] for side in (left, right)]
+    want = {}
+    for clean, key, grams in rows[0]:
+        pairs = [(-jaccard(grams, g), c) for c, k, g in rows[1] if k == key and jaccard(grams, g) >= 0.4]
+        if pairs:
+            want[clean] = (min(pairs)[1], -min(pairs)[0])
+    got = most_similar_addresses(left, right, 0.4).collect()
+    assert len(got) == len(want) and {r[0]: (r[1], r[2]) for r in got} == want
+
+
 def test_link_repairs_apply_unambiguous_proposals_to_the_extract(spark, data_root):
     from cardspark.plans.extract import CardData, current_extract
     from cardspark.plans.structures import address_fuzzy_match, structure_link_repairs
