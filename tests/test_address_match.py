@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 from cardspark.operators.address_match import address_tokens, cleaned_addresses, most_similar_addresses, similar_addresses
+from tests.conftest import shuffled_rows
 
 # made-up addresses for the test
 STRUCTURES = [
@@ -87,19 +88,6 @@ def test_prefix_filtering_finds_every_pair_above_the_threshold(spark):
         assert got == want
 
 
-def shuffled_rows(df) -> int:
-    """Rows that all shuffles of a collected plan wrote."""
-    def of(plan) -> int:
-        if plan.nodeName() == "AdaptiveSparkPlan":
-            return of(plan.executedPlan())
-        if "QueryStage" in plan.nodeName():
-            return of(plan.plan())
-        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
-        return own + sum(of(plan.children().apply(i)) for i in range(plan.children().size()))
-
-    return of(df._jdf.queryExecution().executedPlan())
-
-
 def test_pairs_of_addresses_with_one_number_are_not_shuffled(spark):
     rng = random.Random(5)
     # made-up streets that share only their last words
