@@ -28,8 +28,8 @@ def card_answers(spark: SparkSession, base: str) -> DataFrame:
         if (found := re.match(r"q(\d+)_", c))
     ]
     return rows.selectExpr(
-        "survey_cardid", "surveyyear", f"inline(filter(array({', '.join(answers)}), a -> a.value IS NOT NULL))"
-    )
+        "survey_cardid", "surveyyear", f"inline(array({', '.join(answers)}))"
+    ).where("value IS NOT NULL")
 
 
 def nonresponse_weights(spark: SparkSession, base: str) -> DataFrame:
