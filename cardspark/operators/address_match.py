@@ -111,7 +111,9 @@ def _prefixes(addresses: DataFrame, ranks: DataFrame, threshold: float) -> DataF
 
 def _meeting(left: DataFrame, right: DataFrame, threshold: float) -> list[DataFrame]:
     """Both sides with ``place``, where similar addresses meet, and the trigrams
-    as ``codes``, told apart by a 64-bit hash, with their number and signature."""
+    as ``codes`` with their number and signature."""
+    # Three letters fit into one number; it shuffles smaller than a text or a hash.
+    letters = [f"shiftleft(cast(ascii(substr(g, {i})) as bigint), {bits})" for i, bits in ((1, 42), (2, 21), (3, 0))]
     unnumbered = [side.where("key = ''") for side in (left, right)]
     # Trigrams rank by how many addresses hold them, rarest first; ties by text.
     grams = unnumbered[0].select("grams").unionByName(unnumbered[1].select("grams")).select(F.explode("grams").alias("gram"))
@@ -122,8 +124,8 @@ def _meeting(left: DataFrame, right: DataFrame, threshold: float) -> list[DataFr
         placed = side.where("key <> ''").select("clean", "grams", F.concat(F.lit("number "), "key").alias("place")).unionByName(
             without.join(prefixes, "clean").select("clean", "grams", "place")
         )
-        found.append(placed.selectExpr("clean", "place", "transform(grams, g -> xxhash64(g)) as codes").selectExpr(
-            "*", "size(codes) as n", "aggregate(codes, 0L, (bits, c) -> bits | shiftleft(1L, cast(c & 63 as int))) as bits"
+        found.append(placed.selectExpr("clean", "place", f"transform(grams, g -> {' | '.join(letters)}) as codes").selectExpr(
+            "*", "size(codes) as n", "aggregate(codes, 0L, (bits, c) -> bits | shiftleft(1L, cast(xxhash64(c) & 63 as int))) as bits"
         ))
     return found
 
@@ -156,8 +158,10 @@ def most_similar_addresses(left: DataFrame, right: DataFrame, threshold: float =
     like are matched by these, and only the others are compared."""
     trigrams = F.array_join(F.array_sort("grams"), "").alias("trigrams")  # three letters each
     same = right.groupBy("key", trigrams).agg(F.min("clean").alias("right_clean"))
-    found = left.select("clean", "key", "grams", trigrams).join(same, ["key", "trigrams"], "left")
+    # Kept, since several steps below read it; the trigrams are cheaper to find again than to keep.
+    found = left.select("clean", "key", trigrams).join(same, ["key", "trigrams"], "left").select("clean", "key", "right_clean").checkpoint()
     equal = found.where("right_clean is not null").selectExpr("clean as left_clean", "right_clean", "1D as similarity")
-    others = _similar_where_they_meet(found.where("right_clean is null").select("clean", "key", "grams"), right, threshold)
+    unlike = found.where("right_clean is null").select("clean", "key", word_grams(F.split("clean", " ")).alias("grams"))
+    others = _similar_where_they_meet(unlike, right, threshold)
     best = others.groupBy("left_clean").agg(F.min(F.struct((-F.col("similarity")).alias("__far"), "right_clean")).alias("__b"))
     return equal.unionByName(best.selectExpr("left_clean", "__b.right_clean", "-__b.__far as similarity"))

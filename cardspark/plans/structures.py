@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardspark.functions.text import normalize_text
 from cardspark.operators.address_match import DEFAULT_THRESHOLD, clean_address, distinct_addresses, most_similar_addresses
 from cardspark.operators.components import connected_components
-from cardspark.operators.lookups import structure_lookup
+from cardspark.operators.lookups import join_structure, structure_lookup
 from cardspark.plans.extract import CardData, current_extract
 
 
@@ -36,6 +36,23 @@ def structure_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _at_matched_address(cards: DataFrame, structures: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``cards`` whose cleaned address ``left_clean`` matches that of
+    a structure, with the best match ``right_clean``, its ``similarity``, the least
+    structure GUID there (``proposed_structure_guid``) and how many structures
+    are there (``n_structures``)."""
+    best = most_similar_addresses(distinct_addresses(cards, "left_clean"), distinct_addresses(structures, "clean"), threshold)
+    at_address = structures.groupBy(F.col("clean").alias("right_clean")).agg(
+        F.min("structure_guid").alias("proposed_structure_guid"), F.count(F.lit(1)).alias("n_structures")
+    )
+    return cards.join(best.join(at_address, "right_clean"), "left_clean")
+
+
+def _structure_addresses(structure: DataFrame) -> DataFrame:
+    """Structure GUIDs with their cleaned address ``clean``."""
+    return structure.where("street_address is not null").select("structure_guid", clean_address("street_address").alias("clean"))
+
+
 def address_fuzzy_match(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """For every current card with an address, the structure address that
     matches it best despite abbreviations, typos and reordered words, and what
@@ -53,17 +70,9 @@ def address_fuzzy_match(spark: SparkSession, base: str, threshold: float = DEFAU
     cards = data.current_card().where("survey_address is not null").select(
         "survey_cardid", "survey_structureid", clean_address("survey_address").alias("left_clean")
     ).checkpoint()
-    structures = data.structure.where("street_address is not null").select(
-        "structure_guid", clean_address("street_address").alias("clean")
-    ).checkpoint()
-    best = most_similar_addresses(distinct_addresses(cards, "left_clean"), distinct_addresses(structures, "clean"), threshold)
-    at_address = structures.groupBy(F.col("clean").alias("right_clean")).agg(
-        F.min("structure_guid").alias("proposed_structure_guid"), F.count(F.lit(1)).alias("n_structures")
-    )
+    structures = _structure_addresses(data.structure).checkpoint()
     linked = structures.select(F.col("structure_guid").alias("__linked"), F.col("clean").alias("__linked_clean"))
-    rows = cards.join(best.join(at_address, "right_clean"), "left_clean").join(
-        linked, F.col("survey_structureid") == F.col("__linked"), "left"
-    )
+    rows = _at_matched_address(cards, structures, threshold).join(linked, F.col("survey_structureid") == F.col("__linked"), "left")
     status = (
         F.when(F.col("survey_structureid").isNull(), F.lit("missing"))
         .when(F.col("__linked_clean") == F.col("right_clean"), F.lit("confirmed"))
@@ -89,33 +98,30 @@ def structure_link_repairs(spark: SparkSession, base: str, threshold: float = DE
     to a structure elsewhere.  One row per such card: survey_cardid, cardid,
     surveyyear, link_status, similarity, the link and structure number before
     (structidlookup_before, structid_before) and after (structidlookup_after,
-    structid_after).  Both joins are by a unique key per side (card GUID,
-    structure GUID), so no card multiplies."""
+    structid_after).
+
+    The extract's own rows are matched, as ``address_fuzzy_match`` matches cards,
+    so the cards are read and reduced to their current state once.  Structure
+    numbers are looked up for the repairs only."""
     data = CardData(spark, base)
-    matches = address_fuzzy_match(spark, base, threshold).where(
-        F.col("link_status").isin("missing", "conflict") & (F.col("n_structures") == 1)
-    )
-    rows = current_extract(data).select(
-        F.col("survey_cardid").alias("__card"),
-        "cardid",
-        "surveyyear",
-        F.col("structidlookup").alias("structidlookup_before"),
-        F.col("structid").alias("structid_before"),
-    )
-    numbers = structure_lookup(data.structure).select(
-        F.col("structidlookup").alias("__proposed"), F.col("structid").alias("structid_after")
-    )
-    repaired = matches.join(rows, matches["survey_cardid"].eqNullSafe(rows["__card"])).join(
-        numbers, F.col("proposed_structure_guid") == F.col("__proposed"), "left"
+    cards = current_extract(data, with_structure=False).where("address is not null").select(
+        "survey_cardid", "cardid", "surveyyear", "structidlookup", clean_address("address").alias("left_clean")
+    ).checkpoint()
+    structures = _structure_addresses(data.structure).checkpoint()
+    # With one structure at the matched address, any other link leads elsewhere.
+    repairs = _at_matched_address(cards, structures, threshold).where(
+        (F.col("n_structures") == 1) & ~F.col("structidlookup").eqNullSafe(F.col("proposed_structure_guid"))
     )
-    return repaired.select(
+    lookup = structure_lookup(data.structure)
+    before = join_structure(repairs, lookup).withColumnRenamed("structid", "structid_before").drop("ownerlookup")
+    return join_structure(before, lookup, "proposed_structure_guid").select(
         "survey_cardid",
         "cardid",
         "surveyyear",
-        "link_status",
+        F.when(F.col("structidlookup").isNull(), "missing").otherwise("conflict").alias("link_status"),
         "similarity",
-        "structidlookup_before",
+        F.col("structidlookup").alias("structidlookup_before"),
         "structid_before",
         F.col("proposed_structure_guid").alias("structidlookup_after"),
-        "structid_after",
+        F.col("structid").alias("structid_after"),
     )

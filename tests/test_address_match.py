@@ -114,6 +114,25 @@ def test_the_most_similar_address_is_the_best_of_all_pairs(spark):
     assert len(got) == len(want) and {r[0]: (r[1], r[2]) for r in got} == want
 
 
+def test_letters_of_any_script_are_told_apart(spark):
+    # made-up addresses; some letters take more than 16 bits
+    texts = ["5 Œuvre", "5 œuvrée", "5 北京路", "5 北京街", "5 𠮷野通", "5 𠮷野町", "5 野通"]
+    side = cleaned_addresses(spark.createDataFrame([(t,) for t in texts], "a string"), "a")
+    rows = [tuple(r) for r in side.collect()]
+    got = {(r[0], r[1]) for r in similar_addresses(side, side, 0.2).collect()}
+    assert got == brute_force(rows, rows, 0.2) and len(got) > len(texts)
+
+
+def test_link_repairs_find_the_current_cards_once(spark, data_root, monkeypatch):
+    from cardspark.plans import extract, structures
+
+    found = []
+    current_state = extract.current_state
+    monkeypatch.setattr(extract, "current_state", lambda *tables: found.append(tables) or current_state(*tables))
+    structures.structure_link_repairs(spark, f"{data_root}/sf0.001")
+    assert len(found) == 1
+
+
 def test_link_repairs_apply_unambiguous_proposals_to_the_extract(spark, data_root):
     from cardspark.plans.extract import CardData, current_extract
     from cardspark.plans.structures import address_fuzzy_match, structure_link_repairs
